@@ -19,7 +19,7 @@ def split_date_time(col: Column) -> tuple[Column, Column]:
 
 def parse_day_first(col: Column) -> Column:
     """``d/M/yyyy`` text to a date; impossible dates and other forms become null."""
-    return F.when(col.rlike(DAY_FIRST_DATE), F.try_to_date(col, F.lit("d/M/yyyy")))
+    return F.when(col.rlike(DAY_FIRST_DATE), F.try_to_date(col, "d/M/yyyy"))
 
 
 def occurred_date(raw: Column) -> Column:
