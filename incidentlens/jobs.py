@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens import config
+from incidentlens import config, session
+from incidentlens.operators import sessions
 from incidentlens.operators.spatial import TractIndex
-from incidentlens.plans import dashboard, prepare
+from incidentlens.plans import areas, dashboard, models, prepare, quality, refresh, spatial_checks, trends
+from incidentlens.sources import csv_export
 from incidentlens.sources.tables import SOURCE_FILE, SOURCE_ROW, Tables
 
 DRILL_DOWN_OFFENSES = ("Assault - Serious",)
@@ -81,8 +83,9 @@ def locate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents table, all rows."""
-    return incidents(spark, data_dir)
+    """Prepare the incidents table, write it (replacing the last run's output) and read it back."""
+    path = write_prepared_incidents(spark, data_dir)
+    return spark.read.parquet(path).select(*prepare.INCIDENT_COLUMNS)
 
 
 # Dashboard -------------------------------------------------------------------
@@ -158,3 +161,245 @@ def default_offense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tract_point_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.tract_point_sets(view(spark, data_dir))
+
+
+# Writers ---------------------------------------------------------------------
+
+
+def write_prepared_incidents(spark: SparkSession, data_dir: str) -> str:
+    """Write the incidents table under the shared folder (replacing the last run) and return its path."""
+    path = session.stable_dir(spark, "incidents", data_dir)
+    prepare.write_incidents(incidents(spark, data_dir), path)
+    return path
+
+
+def export_incidents_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the incidents as CSV (replacing the last export) and read the folder back."""
+    folder = session.stable_dir(spark, "incidents-csv", data_dir)
+    csv_export.write_incidents_csv(incidents(spark, data_dir), folder)
+    return csv_export.read_incidents_csv(spark, folder)
+
+
+def refresh_dashboard_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ten dashboard outputs for the default parameters; one row per output with its row count."""
+    folder = session.stable_dir(spark, "dashboard", data_dir)
+    return refresh.refresh_dashboard_outputs(
+        incidents(spark, data_dir), Tables(spark, data_dir).tracts(), folder, DEFAULT_FILTERS, DRILL_DOWN_OFFENSES
+    )
+
+
+def quarantine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the validated and quarantine tables and return the quarantined rows with their reasons."""
+    t = Tables(spark, data_dir)
+    root = session.stable_dir(spark, "validation", data_dir)
+    quality.write_validation(t.reports(), t.offense_codes(), root)
+    return quality.read_outcome(spark, root, valid=False)
+
+
+# Feed quality ----------------------------------------------------------------
+
+
+def dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedup_reports(Tables(spark, data_dir).reports())
+
+
+def report_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.quality_profile(t.reports(), t.offense_codes())
+
+
+def unmatched_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.unmatched_offenses(t.reports(), t.offense_codes())
+
+
+def lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.lookup_fanout(t.reports(), t.offense_codes(), t.crime_classes())
+
+
+def offense_code_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.offense_code_mismatch(t.reports(), t.offense_codes())
+
+
+def multi_offense_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.multi_offense_incidents(Tables(spark, data_dir).reports())
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.report_revisions(Tables(spark, data_dir).reports())
+
+
+def current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every report offense after applying all extracts."""
+    return quality.current_reports(Tables(spark, data_dir).reports())
+
+
+def report_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.report_delay_stats(Tables(spark, data_dir).reports())
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_delay_quantiles(Tables(spark, data_dir).reports())
+
+
+# Time series -----------------------------------------------------------------
+
+
+def district_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.district_monthly_counts(clean(spark, data_dir))
+
+
+def monthly_ucr_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_ucr_counts(incidents(spark, data_dir))
+
+
+def shooting_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.shooting_monthly_trend(incidents(spark, data_dir))
+
+
+def cumulative_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.cumulative_yearly_counts(incidents(spark, data_dir))
+
+
+def group_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.group_first_last_seen(incidents(spark, data_dir))
+
+
+def hour_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.hour_profile_by_class(incidents(spark, data_dir))
+
+
+def weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.weekly_counts(clean(spark, data_dir))
+
+
+def year_month_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.year_month_levels(clean(spark, data_dir))
+
+
+def year_over_year_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.year_over_year_by_group(incidents(spark, data_dir))
+
+
+def daily_counts_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.daily_counts_filled(clean(spark, data_dir))
+
+
+def rolling_district_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rolling_district_trend(clean(spark, data_dir))
+
+
+def daily_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.daily_count_anomalies(incidents(spark, data_dir))
+
+
+def incident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of at least five incidents in one tract, each within 30 minutes of the previous."""
+    rows = incidents(spark, data_dir).filter(
+        F.col("DATE").isNotNull() & F.col("TIME_HOUR").between(0, 23) & F.col("TIME_MIN").between(0, 59)
+    )
+    secs = F.unix_date("DATE").cast("long") * 86400 + F.col("TIME_HOUR") * 3600 + F.col("TIME_MIN") * 60
+    timed = rows.select("GEOID10", secs.alias("t"))
+    s = sessions.session_summary(timed, "GEOID10", "t", gap=30 * 60, min_rows=5)
+    start = F.timestamp_seconds(F.col("session_start")).cast("timestamp_ntz")
+    end = F.timestamp_seconds(F.col("session_end")).cast("timestamp_ntz")
+    return s.select("GEOID10", start.alias("session_start"), end.alias("session_end"), "n")
+
+
+# Areas -----------------------------------------------------------------------
+
+
+def neighbourhood_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.neighbourhood_counts(incidents(spark, data_dir))
+
+
+def shooting_rate_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.shooting_rate_by_neighbourhood(incidents(spark, data_dir))
+
+
+def top_groups_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.top_groups_by_neighbourhood(incidents(spark, data_dir))
+
+
+def district_tract_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.district_tract_crosswalk(incidents(spark, data_dir))
+
+
+def tract_rates_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return areas.tract_rates_per_capita(incidents(spark, data_dir), t.tracts(), t.tract_profiles())
+
+
+def neighbourhood_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.neighbourhood_rates(tract_rates_per_capita(spark, data_dir))
+
+
+def vulnerability_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return areas.vulnerability_correlation(tract_rates_per_capita(spark, data_dir), t.tract_profiles())
+
+
+def neighbourhood_weekday_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.neighbourhood_weekday_hour_grid(incidents(spark, data_dir))
+
+
+def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.density_grid(clean(spark, data_dir))
+
+
+def street_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.street_hotspots(clean(spark, data_dir))
+
+
+def approx_top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.heavy_hitter_streets(clean(spark, data_dir))
+
+
+def approx_distinct_incidents_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.approx_distinct_incidents_by_tract(locate_reports(spark, data_dir))
+
+
+# Spatial diagnostics -----------------------------------------------------------
+
+
+def unlocated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial_checks.unlocated_reports(Tables(spark, data_dir).reports(), tract_index(spark, data_dir))
+
+
+def multi_tract_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial_checks.multi_tract_reports(Tables(spark, data_dir).reports(), tract_index(spark, data_dir))
+
+
+def nearest_tract_for_unlocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return spatial_checks.nearest_tract_for_unlocated(t.reports(), t.tracts(), tract_index(spark, data_dir))
+
+
+def tract_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial_checks.tract_adjacency(Tables(spark, data_dir).tracts())
+
+
+def hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial_checks.hotspot_zones(incidents(spark, data_dir), Tables(spark, data_dir).tracts())
+
+
+# Models ----------------------------------------------------------------------
+
+
+def shooting_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.shooting_risk_model(incidents(spark, data_dir))
+
+
+def offense_group_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return models.offense_group_classifier(quality.unmatched_offenses(t.reports(), t.offense_codes()), t.offense_codes())
+
+
+def kmeans_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.kmeans_hotspots(incidents(spark, data_dir))
+
+
+def daily_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_count_forecast(incidents(spark, data_dir))

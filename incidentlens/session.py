@@ -7,6 +7,8 @@ session; callers set it only where it is unset (a laptop or a test).
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -38,12 +41,15 @@ def build_session(master: str | None = None, app_name: str = "incidentlens", con
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: a machine-local fallback would break
-    as soon as an executor on another host needs the files.
+    On a cluster the setting is required: a machine-local fallback would
+    break as soon as an executor on another host needs the files. A session
+    running in local mode without the setting gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="incidentlens-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -52,3 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stable_dir(spark: SparkSession, purpose: str, *parts: str) -> str:
+    """A folder under the shared root that is the same for the same purpose and inputs.
+
+    Jobs whose output must replace the previous run's output write here.
+    """
+    digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/{purpose}-{digest}"
