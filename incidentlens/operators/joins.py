@@ -21,11 +21,14 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: i
     return F.broadcast(df) if n <= max_rows else df
 
 
-def lookup_left_join(left: DataFrame, lookup: DataFrame, key: str, broadcast: bool = True) -> DataFrame:
+def lookup_left_join(left: DataFrame, lookup: DataFrame, key: str, broadcast: bool = False) -> DataFrame:
     """Left join on ``key`` where null matches null and every match is a row.
 
     The lookup's key column is dropped from the output; the left row keeps
     its own. ``lookup`` should carry only the key and the wanted columns.
+    By default the planner chooses the join from the lookup's measured file
+    size (a lookup sheet of a few kilobytes is broadcast, a large one is
+    shuffled); ``broadcast=True`` forces a broadcast after counting the rows.
     """
     right_key = f"__lookup_{key}"
     right = lookup.withColumnRenamed(key, right_key)
