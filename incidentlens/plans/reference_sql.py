@@ -19,7 +19,11 @@ def query_sql(name: str) -> str:
     base = (SQL_DIR / f"{BASE}.sql").read_text()
     body = (SQL_DIR / f"{name}.sql").read_text()
     lines = [ln for ln in base.splitlines() if not ln.startswith("--")]
-    return "WITH " + "\n".join(lines) + "\n" + body
+    ctes = "\n".join(lines)
+    stripped = body.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        return "WITH " + ctes + ",\n" + stripped[5:]
+    return "WITH " + ctes + "\n" + body
 
 
 def names() -> list[str]:

@@ -1,5 +1,31 @@
 -- Cleaned reports and incidents, stated directly over the five tables.
 -- Used as the common table expressions of the dashboard reference queries.
+raw_trimmed AS (
+    SELECT
+        nullif(trim(INCIDENT_NUMBER), '') AS INCIDENT_NUMBER,
+        OFFENSE_CODE,
+        nullif(trim(OFFENSE_DESCRIPTION), '') AS OFFENSE_DESCRIPTION,
+        nullif(trim(DISTRICT), '') AS DISTRICT,
+        nullif(trim(REPORTING_AREA), '') AS REPORTING_AREA,
+        nullif(trim(SHOOTING), '') AS SHOOTING,
+        nullif(trim(OCCURRED_ON_DATE), '') AS OCCURRED_ON_DATE,
+        nullif(trim(DAY_OF_WEEK), '') AS DAY_OF_WEEK,
+        nullif(trim(STREET), '') AS STREET,
+        Lat,
+        Long,
+        EXTRACT_TS
+    FROM incident_reports
+),
+raw_valid AS (
+    SELECT * FROM raw_trimmed WHERE INCIDENT_NUMBER IS NOT NULL AND INCIDENT_NUMBER <> 'TESTTEST2'
+),
+raw_dated AS (
+    SELECT *,
+        CASE WHEN regexp_matches(string_split(OCCURRED_ON_DATE, ' ')[1], '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+             THEN CAST(try_strptime(string_split(OCCURRED_ON_DATE, ' ')[1], '%d/%m/%Y') AS DATE) END AS DATE,
+        CAST(timezone('UTC', EXTRACT_TS) AS DATE) AS extract_date
+    FROM raw_trimmed
+),
 reports_trimmed AS (
     SELECT
         nullif(trim(INCIDENT_NUMBER), '') AS INCIDENT_NUMBER,
