@@ -34,12 +34,28 @@ def tract_index(spark: SparkSession, data_dir: str) -> TractIndex:
     return _INDEXES[key]
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when the input has fewer splits than the cluster has task slots.
+
+    A feed of many files already has enough splits and is left alone; a
+    single large file with one row group would otherwise be parsed by one
+    task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
+def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed, spread over all task slots when it has few splits."""
+    return spread(Tables(spark, data_dir).reports())
+
+
+def clean_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return prepare.clean_reports(t.reports(), t.offense_codes(), t.crime_classes())
+    return prepare.clean_reports(spread(t.reports()), t.offense_codes(), t.crime_classes())
 
 
-def incidents(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
+def incidents_from_raw(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
     """The incidents table computed from the raw folder.
 
     ``with_position`` carries each row's source file, row index and lookup
@@ -52,12 +68,43 @@ def incidents(spark: SparkSession, data_dir: str, with_position: bool = False) -
     if with_position:
         reports = t.reports(with_position=True)
         codes = t.offense_codes(with_position=True).withColumnRenamed(SOURCE_ROW, prepare.CODE_ROW).drop(SOURCE_FILE)
-        extra = (SOURCE_FILE, SOURCE_ROW, prepare.CODE_ROW)
+        extra = POSITION_COLUMNS
     return prepare.prepare_incidents(
-        reports, codes, t.crime_classes(), t.tracts(), extra_columns=extra, index=tract_index(spark, data_dir)
+        spread(reports), codes, t.crime_classes(), t.tracts(), extra_columns=extra, index=tract_index(spark, data_dir)
     )
 
 
+POSITION_COLUMNS = (SOURCE_FILE, SOURCE_ROW, prepare.CODE_ROW)
+_PREPARED: dict[tuple[str, str, str], str] = {}
+
+
+def _materialized(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Path of the prepared table of ``kind`` for ``data_dir``, written once per application.
+
+    Dashboards and reports read this Parquet table (partitioned by YEAR)
+    instead of re-parsing the raw feed for every output.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, kind)
+    if key not in _PREPARED:
+        path = session.stable_dir(spark, f"prepared-{kind}", spark.sparkContext.applicationId, data_dir)
+        df = incidents_from_raw(spark, data_dir, with_position=True) if kind == "incidents" else clean_from_raw(spark, data_dir)
+        prepare.write_incidents(df, path)
+        _PREPARED[key] = path
+    return _PREPARED[key]
+
+
+def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned and enriched reports, prepared once per application."""
+    return spark.read.parquet(_materialized(spark, data_dir, "clean")).select(*prepare.CLEAN_COLUMNS)
+
+
+def incidents(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
+    """The incidents table, prepared once per application and read from Parquet."""
+    table = spark.read.parquet(_materialized(spark, data_dir, "incidents"))
+    extra = POSITION_COLUMNS if with_position else ()
+    return table.select(*prepare.INCIDENT_COLUMNS, *extra)
+
+
 def view(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
     return dashboard.filter_incidents(incidents(spark, data_dir, with_position), DEFAULT_FILTERS)
 
@@ -70,14 +117,13 @@ def offense_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned and enriched reports (no spatial step)."""
-    return clean(spark, data_dir)
+    """Cleaned and enriched reports (no spatial step), computed from the raw folder."""
+    return clean_from_raw(spark, data_dir)
 
 
 def locate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw report rows with coordinates joined to every tract containing or touching them."""
-    t = Tables(spark, data_dir)
-    located = t.reports().filter(F.col("Lat").isNotNull() & F.col("Long").isNotNull())
+    located = raw_reports(spark, data_dir).filter(F.col("Lat").isNotNull() & F.col("Long").isNotNull())
     pairs = tract_index(spark, data_dir).locate(located.select("INCIDENT_NUMBER", "Lat", "Long"), x="Long", y="Lat")
     return pairs.select("INCIDENT_NUMBER", "Lat", "Long", "FID", "GEOID10", "Name")
 
@@ -167,9 +213,10 @@ def tract_point_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_prepared_incidents(spark: SparkSession, data_dir: str) -> str:
-    """Write the incidents table under the shared folder (replacing the last run) and return its path."""
+    """Prepare the incidents table from the raw folder, write it under the shared folder
+    (replacing the last run's output) and return its path."""
     path = session.stable_dir(spark, "incidents", data_dir)
-    prepare.write_incidents(incidents(spark, data_dir), path)
+    prepare.write_incidents(incidents_from_raw(spark, data_dir), path)
     return path
 
 
@@ -192,7 +239,7 @@ def quarantine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the validated and quarantine tables and return the quarantined rows with their reasons."""
     t = Tables(spark, data_dir)
     root = session.stable_dir(spark, "validation", data_dir)
-    quality.write_validation(t.reports(), t.offense_codes(), root)
+    quality.write_validation(raw_reports(spark, data_dir), t.offense_codes(), root)
     return quality.read_outcome(spark, root, valid=False)
 
 
@@ -200,48 +247,49 @@ def quarantine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Partial de-duplication already happens in the scan tasks; no spreading needed.
     return quality.dedup_reports(Tables(spark, data_dir).reports())
 
 
 def report_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return quality.quality_profile(t.reports(), t.offense_codes())
+    return quality.quality_profile(raw_reports(spark, data_dir), t.offense_codes())
 
 
 def unmatched_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return quality.unmatched_offenses(t.reports(), t.offense_codes())
+    return quality.unmatched_offenses(raw_reports(spark, data_dir), t.offense_codes())
 
 
 def lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return quality.lookup_fanout(t.reports(), t.offense_codes(), t.crime_classes())
+    return quality.lookup_fanout(raw_reports(spark, data_dir), t.offense_codes(), t.crime_classes())
 
 
 def offense_code_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return quality.offense_code_mismatch(t.reports(), t.offense_codes())
+    return quality.offense_code_mismatch(raw_reports(spark, data_dir), t.offense_codes())
 
 
 def multi_offense_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.multi_offense_incidents(Tables(spark, data_dir).reports())
+    return quality.multi_offense_incidents(raw_reports(spark, data_dir))
 
 
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.report_revisions(Tables(spark, data_dir).reports())
+    return quality.report_revisions(raw_reports(spark, data_dir))
 
 
 def current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every report offense after applying all extracts."""
-    return quality.current_reports(Tables(spark, data_dir).reports())
+    return quality.current_reports(raw_reports(spark, data_dir))
 
 
 def report_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.report_delay_stats(Tables(spark, data_dir).reports())
+    return quality.report_delay_stats(raw_reports(spark, data_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.approx_delay_quantiles(Tables(spark, data_dir).reports())
+    return quality.approx_delay_quantiles(raw_reports(spark, data_dir))
 
 
 # Time series -----------------------------------------------------------------
@@ -394,7 +442,7 @@ def shooting_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offense_group_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return models.offense_group_classifier(quality.unmatched_offenses(t.reports(), t.offense_codes()), t.offense_codes())
+    return models.offense_group_classifier(quality.unmatched_offenses(raw_reports(spark, data_dir), t.offense_codes()), t.offense_codes())
 
 
 def kmeans_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
