@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 
 
 def sessionize(events: DataFrame, key: str, seconds: str, gap: int, bucket_seconds: int = 86_400) -> DataFrame:
-    """Add ``session_start`` (seconds of the session's first event) to every event row."""
+    """Add ``session_start`` (seconds of the session's first event) to every event row.
+
+    ``seconds`` must be a whole number of seconds.
+    """
     b = events.withColumn("__bucket", F.floor(F.col(seconds) / bucket_seconds))
     in_bucket = Window.partitionBy(key, "__bucket").orderBy(seconds)
-    b = b.withColumn("__prev", F.lag(seconds).over(in_bucket))
+    # Latest strictly earlier time in the bucket; events with equal times see
+    # the same predecessor, so they always land in the same session.
+    earlier = in_bucket.rangeBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("__prev", F.max(seconds).over(earlier))
 
     buckets = b.groupBy(key, "__bucket").agg(F.max(seconds).alias("__bmax"))
     per_key = Window.partitionBy(key).orderBy("__bucket")
@@ -28,7 +34,7 @@ def sessionize(events: DataFrame, key: str, seconds: str, gap: int, bucket_secon
     before = F.coalesce(F.col("__prev"), F.col("__prev_bmax"))
     starts = before.isNull() | (F.col(seconds) - before > gap)
     b = b.withColumn("__start", F.when(starts, F.col(seconds)))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     b = b.withColumn("__run_start", F.max("__start").over(running))
 
     last_start = b.groupBy(key, "__bucket").agg(F.max("__start").alias("__last"))
