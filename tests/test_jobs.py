@@ -205,7 +205,10 @@ def test_offense_group_classifier_recovers_respelled_descriptions(spark, sf01):
     got = {r["OFFENSE_DESCRIPTION"]: r["predicted_group"] for r in jobs.offense_group_classifier(spark, sf01).collect()}
     codes = duckdb.sql(f"SELECT trim(OFFENSE_DESCRIPTION) d, trim(OFFENSE_CODE_GROUP) g FROM '{sf01}/offense_codes.parquet' "
                        "WHERE OFFENSE_DESCRIPTION IS NOT NULL").fetchall()
-    key = lambda s: "".join(s.upper().split())
+
+    def key(s):
+        return "".join(s.upper().split())
+
     groups = {}
     for d, g in codes:
         groups.setdefault(key(d), set()).add(g)
@@ -238,7 +241,10 @@ def test_lookup_fanout_brute_force(spark, sf01):
     codes = duckdb.sql(f"SELECT nullif(trim(OFFENSE_DESCRIPTION), '') d, nullif(trim(OFFENSE_CODE_GROUP), '') g "
                        f"FROM '{sf01}/offense_codes.parquet'").df()
     classes = duckdb.sql(f"SELECT nullif(trim(OFFENSE_CODE_GROUP), '') g FROM '{sf01}/crime_classes.parquet'").df()
-    norm = lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
+    def norm(v):
+        return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
     desc_counts = {}
     for d in rv["OFFENSE_DESCRIPTION"]:
         desc_counts[norm(d)] = desc_counts.get(norm(d), 0) + 1
