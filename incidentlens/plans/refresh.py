@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens import config
 from incidentlens.plans import dashboard
 
+PARALLEL_WRITES = 4
+
 OUTPUTS = [
     "counts_by_hour",
     "top_categories",
@@ -22,10 +26,9 @@ OUTPUTS = [
 ]
 
 
-def dashboard_outputs(incidents: DataFrame, tracts: DataFrame, filters: config.Filters, offenses,
+def dashboard_outputs(view: DataFrame, tracts: DataFrame, offenses,
                       mode: str = "TIME_HOUR", k: int = config.DEFAULT_TOP_K) -> dict[str, DataFrame]:
-    """The ten dashboard tables for one parameter set, all reading one view."""
-    view = dashboard.filter_incidents(incidents, filters)
+    """The ten dashboard tables of one view (see :func:`dashboard.filter_incidents`)."""
     offense_view = dashboard.filter_offenses(view, offenses)
     return {
         "counts_by_hour": dashboard.counts_by_time(view, mode),
@@ -45,17 +48,20 @@ def refresh_dashboard_outputs(incidents: DataFrame, tracts: DataFrame, folder: s
                               offenses, mode: str = "TIME_HOUR", k: int = config.DEFAULT_TOP_K) -> DataFrame:
     """Write each output as its own Parquet table under ``folder`` (replacing earlier ones).
 
-    The incidents are cached while the ten outputs are written, so the view
-    is scanned from storage once. Returns (output, rows) for each table,
-    counted from the written files.
+    The view is cached while the ten outputs are written, so it is read from
+    storage once, and the writes are submitted from a few driver threads so
+    their small jobs share the cluster instead of queueing. Returns (output,
+    rows) for each table, counted from the written files.
     """
     spark = incidents.sparkSession
-    cached = incidents.persist()
+    view = dashboard.filter_incidents(incidents, filters).persist()
     try:
-        outputs = dashboard_outputs(cached, tracts, filters, offenses, mode, k)
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        outputs = dashboard_outputs(view, tracts, offenses, mode, k)
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            futures = [pool.submit(df.write.mode("overwrite").parquet, f"{folder}/{name}") for name, df in outputs.items()]
+            for f in futures:
+                f.result()
     finally:
-        cached.unpersist()
+        view.unpersist()
     counts = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name in OUTPUTS]
     return spark.createDataFrame(counts, "output string, rows bigint").select("output", F.col("rows"))

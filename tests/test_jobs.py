@@ -260,3 +260,10 @@ def test_lookup_fanout_brute_force(spark, sf01):
             expected[("crime_classes", g)] = (glist.count(g), matches)
     got = {(r["lookup"], r["key_value"]): (r["lookup_rows"], r["report_rows"]) for r in jobs.lookup_fanout(spark, sf01).collect()}
     assert got == expected
+
+
+def test_refresh_writes_every_output_with_its_rows(spark, sf01):
+    got = {r["output"]: r["rows"] for r in jobs.refresh_dashboard_outputs(spark, sf01).collect()}
+    names = ["counts_by_hour", "top_categories", "class_shares", "shooting_shares", "tract_counts", "incident_table",
+             "incident_points", "daily_trend", "weekday_month_grid", "weekday_hour_grid"]
+    assert got == {name: getattr(jobs, name)(spark, sf01).count() for name in names}
