@@ -12,9 +12,10 @@ CLOCK = r"^([0-9]+):([0-9]+)$"
 
 
 def split_date_time(col: Column) -> tuple[Column, Column]:
-    """Split text at single spaces into its first two pieces (null when missing)."""
+    """Split text at single spaces into its first two pieces (null when missing or empty)."""
     parts = F.split(col, " ")
-    return F.get(parts, 0), F.get(parts, 1)
+    first, second = F.get(parts, 0), F.get(parts, 1)
+    return F.when(first != "", first), F.when(second != "", second)
 
 
 def parse_day_first(col: Column) -> Column:
@@ -56,3 +57,18 @@ def month_start(date: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, independent of the session time zone."""
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
+
+
+def ntz_from_epoch_seconds(seconds: Column) -> Column:
+    """Wall-clock timestamp (no time zone) of a count of seconds since 1970-01-01 00:00.
+
+    Built from calendar parts, so the result does not depend on the session
+    time zone.
+    """
+    days = F.floor(seconds / 86400)
+    rest = seconds - days * 86400
+    day = F.date_from_unix_date(days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(rest / 3600).cast("int"), F.floor((rest % 3600) / 60).cast("int"), (rest % 60).cast("decimal(16,6)"),
+    )

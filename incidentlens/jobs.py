@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlens import config, session
+from incidentlens.functions import calendar as cal
 from incidentlens.operators import sessions
 from incidentlens.operators.spatial import TractIndex
 from incidentlens.plans import areas, dashboard, models, prepare, quality, refresh, spatial_checks, trends
@@ -351,8 +352,8 @@ def incident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     secs = F.unix_date("DATE").cast("long") * 86400 + F.col("TIME_HOUR") * 3600 + F.col("TIME_MIN") * 60
     timed = rows.select("GEOID10", secs.alias("t"))
     s = sessions.session_summary(timed, "GEOID10", "t", gap=30 * 60, min_rows=5)
-    start = F.timestamp_seconds(F.col("session_start")).cast("timestamp_ntz")
-    end = F.timestamp_seconds(F.col("session_end")).cast("timestamp_ntz")
+    start = cal.ntz_from_epoch_seconds(F.col("session_start"))
+    end = cal.ntz_from_epoch_seconds(F.col("session_end"))
     return s.select("GEOID10", start.alias("session_start"), end.alias("session_end"), "n")
 
 

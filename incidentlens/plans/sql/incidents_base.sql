@@ -43,7 +43,7 @@ reports_trimmed AS (
 reports_split AS (
     SELECT *,
         string_split(OCCURRED_ON_DATE, ' ')[1] AS date_text,
-        string_split(OCCURRED_ON_DATE, ' ')[2] AS TIME
+        nullif(string_split(OCCURRED_ON_DATE, ' ')[2], '') AS TIME
     FROM reports_trimmed
     WHERE INCIDENT_NUMBER IS NOT NULL AND INCIDENT_NUMBER <> 'TESTTEST2'
 ),

@@ -1,5 +1,5 @@
 WITH r AS (
-    SELECT *, string_split(OCCURRED_ON_DATE, ' ')[2] AS tm FROM raw_dated
+    SELECT *, nullif(string_split(OCCURRED_ON_DATE, ' ')[2], '') AS tm FROM raw_dated
 ),
 flags AS (
     SELECT
