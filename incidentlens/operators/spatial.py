@@ -31,9 +31,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Byte budget for shipping the index to every task. A tract layer of a city
-# needs a few megabytes; past this bound the join shuffles on the cell key.
-INDEX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Byte budget for shipping the index to every executor. A city's tract layer
+# needs a few megabytes; past this bound (a national layer, say) the join
+# shuffles both sides on the cell key instead.
+INDEX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Target number of cells across a typical tract.
 CELLS_PER_TRACT = 12
 

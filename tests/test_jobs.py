@@ -267,3 +267,19 @@ def test_refresh_writes_every_output_with_its_rows(spark, sf01):
     names = ["counts_by_hour", "top_categories", "class_shares", "shooting_shares", "tract_counts", "incident_table",
              "incident_points", "daily_trend", "weekday_month_grid", "weekday_hour_grid"]
     assert got == {name: getattr(jobs, name)(spark, sf01).count() for name in names}
+
+
+def test_incident_table_search_and_page(spark, sf01):
+    view = jobs.view(spark, sf01)
+    table = jobs.incident_table(spark, sf01)
+    assert table.count() == view.count()
+    from incidentlens.plans import dashboard
+
+    found = dashboard.incident_table(view, search="assault serious")
+    rows = found.collect()
+    assert rows and all(
+        any("assault" in str(v).lower() for v in r) and any("serious" in str(v).lower() for v in r) for r in rows
+    )
+    page = dashboard.incident_table(view, sort_by=["-DATE"], offset=10, page_size=10).collect()
+    ordered = dashboard.incident_table(view, sort_by=["-DATE"]).limit(20).collect()
+    assert [tuple(r) for r in page] == [tuple(r) for r in ordered[10:20]]
