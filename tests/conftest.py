@@ -29,11 +29,13 @@ def spark():
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
-            "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the session's shared checkpoint folder; name a scratch one only where none is configured.
+    if session.sparkContext.getConf().get("spark.checkpoint.dir") is None:
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
 
