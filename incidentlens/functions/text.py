@@ -46,7 +46,8 @@ def null_safe_isin(col: Column | str, values) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     values = list(values)
     concrete = [v for v in values if v is not None]
-    cond = c.isin(concrete) if concrete else F.lit(False)
     if len(concrete) != len(values):
-        cond = cond | c.isNull()
-    return F.coalesce(cond, F.lit(False))
+        return c.isNull() | (c.isin(concrete) if concrete else F.lit(False))
+    # A plain IN keeps the predicate pushable to the Parquet scan; a null
+    # value makes it null, which a filter treats as false.
+    return c.isin(concrete) if concrete else F.lit(False)

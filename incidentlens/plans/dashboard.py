@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlens import config
-from incidentlens.functions.text import null_safe_isin
+from incidentlens.functions.text import level_position, null_safe_isin
 from incidentlens.operators import reshape
 from incidentlens.operators.joins import checked_broadcast
 from incidentlens.operators.ranking import centred_row_mean, share_of_total, top_k_with_ties
@@ -78,11 +78,24 @@ def counts_by(view: DataFrame, column: str) -> DataFrame:
     return view.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
 
 
+LEVELS = {"MONTH": config.MONTHS, "DAY_OF_WEEK": config.WEEKDAYS}
+
+
+def axis_order(column: str) -> F.Column:
+    """Chart order of a key: calendar order for months and weekdays, natural order otherwise; null last."""
+    if column in LEVELS:
+        return level_position(column, LEVELS[column]).asc_nulls_last()
+    return F.col(column).asc_nulls_last()
+
+
 def counts_by_time(view: DataFrame, mode: str = "TIME_HOUR") -> DataFrame:
-    """Counts per time unit: one of YEAR, MONTH, DAY_OF_WEEK or TIME_HOUR (all years pooled)."""
+    """Counts per time unit: one of YEAR, MONTH, DAY_OF_WEEK or TIME_HOUR (all years pooled).
+
+    Rows come in axis order; sorting the few aggregated rows is free.
+    """
     if mode not in config.TIME_MODES:
         raise ValueError(f"time unit must be one of {config.TIME_MODES}, not {mode!r}")
-    return counts_by(view, mode)
+    return counts_by(view, mode).orderBy(axis_order(mode))
 
 
 def top_categories(view: DataFrame, k: int = config.DEFAULT_TOP_K) -> DataFrame:
@@ -91,7 +104,7 @@ def top_categories(view: DataFrame, k: int = config.DEFAULT_TOP_K) -> DataFrame:
     if not lo <= k <= hi:
         raise ValueError(f"k must be between {lo} and {hi}")
     counts = counts_by(view, "OFFENSE_CODE_GROUP").filter(F.col("OFFENSE_CODE_GROUP").isNotNull())
-    return top_k_with_ties(counts, k)
+    return top_k_with_ties(counts, k).orderBy("rank", "OFFENSE_CODE_GROUP")
 
 
 def class_shares(view: DataFrame) -> DataFrame:
@@ -114,7 +127,8 @@ def tract_counts(view: DataFrame, tracts: DataFrame) -> DataFrame:
     """
     counts = counts_by(view, "GEOID10").withColumn("GEOID10", F.col("GEOID10").cast("string"))
     shapes = checked_broadcast(tracts.select("GEOID10", "FID", "Name", "geometry"), max_rows=1_000_000)
-    return counts.join(shapes, "GEOID10", "left").select("GEOID10", "n", "FID", "Name", "geometry")
+    joined = counts.join(shapes, "GEOID10", "left").select("GEOID10", "n", "FID", "Name", "geometry")
+    return joined.withMetadata("geometry", {"crs": "EPSG:4326"})
 
 
 def choropleth_classes(counts: DataFrame, classes: int = 5) -> DataFrame:
@@ -159,17 +173,19 @@ def daily_counts(view: DataFrame) -> DataFrame:
 def daily_trend(offense_view: DataFrame, width: int = config.ROLLING_ROWS) -> DataFrame:
     """Daily counts with a centred moving average over ``width`` consecutive rows of dates."""
     daily = daily_counts(offense_view)
-    return daily.withColumn("MOV_AVG", centred_row_mean("n", "DATE", width))
+    return daily.withColumn("MOV_AVG", centred_row_mean("n", "DATE", width)).orderBy("DATE")
 
 
 def weekday_month_grid(offense_view: DataFrame) -> DataFrame:
     """Counts over observed weekdays x observed months, absent cells filled with 0."""
-    return reshape.dense_grid(offense_view, "DAY_OF_WEEK", "MONTH")
+    grid = reshape.dense_grid(offense_view, "DAY_OF_WEEK", "MONTH")
+    return grid.orderBy(axis_order("DAY_OF_WEEK"), axis_order("MONTH"))
 
 
 def weekday_hour_grid(offense_view: DataFrame) -> DataFrame:
     """Counts over observed weekdays x observed hours, absent cells filled with 0."""
-    return reshape.dense_grid(offense_view, "DAY_OF_WEEK", "TIME_HOUR")
+    grid = reshape.dense_grid(offense_view, "DAY_OF_WEEK", "TIME_HOUR")
+    return grid.orderBy(axis_order("DAY_OF_WEEK"), axis_order("TIME_HOUR"))
 
 
 def incident_table(view: DataFrame, search: str | None = None, sort_by: list[str] | None = None,

@@ -150,9 +150,12 @@ def prepare_incidents(
 def write_incidents(incidents: DataFrame, path: str, partition_by_year: bool = True) -> None:
     """Write the incidents table as Parquet, replacing earlier output.
 
-    Partitioning by ``YEAR`` lets date-range filters skip whole folders.
+    Partitioning by ``YEAR`` lets date-range filters skip whole folders, and
+    sorting each task's rows by date keeps row-group date ranges narrow, so
+    filters inside a year skip row groups too. No shuffle is added: each
+    task writes its own rows.
     """
-    writer = incidents.write.mode("overwrite")
     if partition_by_year:
-        writer = writer.partitionBy("YEAR")
-    writer.parquet(path)
+        incidents.sortWithinPartitions("YEAR", "DATE").write.mode("overwrite").partitionBy("YEAR").parquet(path)
+    else:
+        incidents.write.mode("overwrite").parquet(path)
