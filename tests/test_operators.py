@@ -151,3 +151,23 @@ def test_sessions_cross_bucket_boundaries(spark):
     df = spark.createDataFrame([("t", t) for t in times], "k string, t long")
     got = sorted((r["session_start"], r["session_end"], r["n"]) for r in session_summary(df, "k", "t", 1_800).collect())
     assert got == [(base - 3_600, base + 2_400, 6), (base + 10_000, base + 10_000, 2), (base + 11_860, base + 11_860, 1)]
+
+
+def test_index_join_without_broadcast_gives_same_rows(spark, sf001, monkeypatch):
+    from incidentlens.operators import spatial
+    from incidentlens.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    points = t.reports().filter(F.col("Lat").isNotNull() & F.col("Long").isNotNull()).select("Lat", "Long")
+    index = TractIndex.build(t.tracts())
+    broadcast_rows = sorted(tuple(r) for r in index.locate(points, "Long", "Lat").collect())
+    monkeypatch.setattr(spatial, "INDEX_BROADCAST_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = index.locate(points, "Long", "Lat")
+        rows = sorted(tuple(r) for r in shuffled.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert rows == broadcast_rows
