@@ -35,8 +35,10 @@ from pyspark.sql import types as T
 # needs a few megabytes; past this bound (a national layer, say) the join
 # shuffles both sides on the cell key instead.
 INDEX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Target number of cells across a typical tract.
+# Target number of cells across a typical tract, and a bound on the cells of
+# all tract bounding boxes together.
 CELLS_PER_TRACT = 12
+MAX_INDEX_CELLS = 20_000_000
 
 EDGE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("ax", "ay", "bx", "by")])
 
@@ -109,8 +111,13 @@ def explode_cells(df: DataFrame, *keep: str) -> DataFrame:
     return xs.select(*keep, "cx", F.explode(F.sequence("y0", "y1")).alias("cy"))
 
 
-def default_scale(tracts: DataFrame) -> float:
-    """Cells per degree: a power of two giving about ``CELLS_PER_TRACT`` cells across a median tract."""
+def default_scale(tracts: DataFrame, max_cells: int = MAX_INDEX_CELLS) -> float:
+    """Cells per degree: a power of two giving about ``CELLS_PER_TRACT`` cells across a median tract.
+
+    The scale is lowered (halved) until the bounding boxes of all tracts
+    together span at most ``max_cells`` cells, so a layer with a few very
+    large tracts cannot blow up the index.
+    """
     vx = F.explode(F.flatten(F.flatten("geometry")))
     pts = tracts.select("FID", vx.alias("v"))
     boxes = pts.groupBy("FID").agg(
@@ -119,7 +126,13 @@ def default_scale(tracts: DataFrame) -> float:
     )
     row = boxes.agg(F.percentile(F.greatest("w", "h"), 0.5).alias("m")).first()
     extent = row["m"] if row and row["m"] else 1.0
-    return float(2 ** round(math.log2(CELLS_PER_TRACT / extent)))
+    scale = float(2 ** round(math.log2(CELLS_PER_TRACT / extent)))
+    while scale > 2.0 ** -10:
+        cells = boxes.agg(F.sum((F.col("w") * scale + 2) * (F.col("h") * scale + 2)).alias("c")).first()["c"] or 0
+        if cells <= max_cells:
+            break
+        scale /= 2
+    return scale
 
 
 @dataclass
