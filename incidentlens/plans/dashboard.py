@@ -88,14 +88,20 @@ def axis_order(column: str) -> F.Column:
     return F.col(column).asc_nulls_last()
 
 
-def counts_by_time(view: DataFrame, mode: str = "TIME_HOUR") -> DataFrame:
-    """Counts per time unit: one of YEAR, MONTH, DAY_OF_WEEK or TIME_HOUR (all years pooled).
+def in_axis_order(small: DataFrame, *columns) -> DataFrame:
+    """Sort a small aggregated table (tens to thousands of rows) in one task.
 
-    Rows come in axis order; sorting the few aggregated rows is free.
+    A global ``orderBy`` would first sample the data for range boundaries,
+    an extra job that is pure overhead for a chart-sized result.
     """
+    return small.coalesce(1).sortWithinPartitions(*columns)
+
+
+def counts_by_time(view: DataFrame, mode: str = "TIME_HOUR") -> DataFrame:
+    """Counts per time unit: one of YEAR, MONTH, DAY_OF_WEEK or TIME_HOUR (all years pooled), in axis order."""
     if mode not in config.TIME_MODES:
         raise ValueError(f"time unit must be one of {config.TIME_MODES}, not {mode!r}")
-    return counts_by(view, mode).orderBy(axis_order(mode))
+    return in_axis_order(counts_by(view, mode), axis_order(mode))
 
 
 def top_categories(view: DataFrame, k: int = config.DEFAULT_TOP_K) -> DataFrame:
@@ -104,7 +110,7 @@ def top_categories(view: DataFrame, k: int = config.DEFAULT_TOP_K) -> DataFrame:
     if not lo <= k <= hi:
         raise ValueError(f"k must be between {lo} and {hi}")
     counts = counts_by(view, "OFFENSE_CODE_GROUP").filter(F.col("OFFENSE_CODE_GROUP").isNotNull())
-    return top_k_with_ties(counts, k).orderBy("rank", "OFFENSE_CODE_GROUP")
+    return in_axis_order(top_k_with_ties(counts, k), "rank", "OFFENSE_CODE_GROUP")
 
 
 def class_shares(view: DataFrame) -> DataFrame:
@@ -173,19 +179,19 @@ def daily_counts(view: DataFrame) -> DataFrame:
 def daily_trend(offense_view: DataFrame, width: int = config.ROLLING_ROWS) -> DataFrame:
     """Daily counts with a centred moving average over ``width`` consecutive rows of dates."""
     daily = daily_counts(offense_view)
-    return daily.withColumn("MOV_AVG", centred_row_mean("n", "DATE", width)).orderBy("DATE")
+    return in_axis_order(daily.withColumn("MOV_AVG", centred_row_mean("n", "DATE", width)), "DATE")
 
 
 def weekday_month_grid(offense_view: DataFrame) -> DataFrame:
     """Counts over observed weekdays x observed months, absent cells filled with 0."""
     grid = reshape.dense_grid(offense_view, "DAY_OF_WEEK", "MONTH")
-    return grid.orderBy(axis_order("DAY_OF_WEEK"), axis_order("MONTH"))
+    return in_axis_order(grid, axis_order("DAY_OF_WEEK"), axis_order("MONTH"))
 
 
 def weekday_hour_grid(offense_view: DataFrame) -> DataFrame:
     """Counts over observed weekdays x observed hours, absent cells filled with 0."""
     grid = reshape.dense_grid(offense_view, "DAY_OF_WEEK", "TIME_HOUR")
-    return grid.orderBy(axis_order("DAY_OF_WEEK"), axis_order("TIME_HOUR"))
+    return in_axis_order(grid, axis_order("DAY_OF_WEEK"), axis_order("TIME_HOUR"))
 
 
 def incident_table(view: DataFrame, search: str | None = None, sort_by: list[str] | None = None,
