@@ -189,22 +189,48 @@ def multi_offense_incidents(reports: DataFrame) -> DataFrame:
     ).filter(F.col("offenses") >= 2)
 
 
-def _varies(c: str):
-    """More than one distinct value in the group, null counted as a value."""
+def _varies(c: str, text: bool):
+    """More than one distinct value in the group, null counted as a value.
+
+    Text is compared through two independent 64- and 32-bit hashes, whose
+    minimum and maximum fit a hash aggregate (string minimums would force a
+    sort-based aggregate); values that differ are reported unless both
+    hashes collide.
+    """
     non_null = F.count(c)
-    return (F.min(c) != F.max(c)) | ((non_null > 0) & (non_null < F.count(F.lit(1))))
+    has_both = (non_null > 0) & (non_null < F.count(F.lit(1)))
+    if text:
+        h1, h2 = F.xxhash64(c), F.hash(c)
+        differs = (F.min(F.when(F.col(c).isNotNull(), h1)) != F.max(F.when(F.col(c).isNotNull(), h1))) | (
+            F.min(F.when(F.col(c).isNotNull(), h2)) != F.max(F.when(F.col(c).isNotNull(), h2))
+        )
+    else:
+        differs = F.min(c) != F.max(c)
+    return differs | has_both
 
 
 def report_revisions(reports: DataFrame) -> DataFrame:
     """Report offenses (incident number, code) delivered in several extracts and the columns that changed.
 
-    Change detection compares the minimum and maximum of each column per
-    group, which needs no per-group value sets.
+    One hash aggregate per identity: change detection compares minimum and
+    maximum (of hashes, for text) per column, so no per-group value sets are
+    kept except the few distinct extract times.
     """
     rows = valid_reports(reports)
+    text = set(REPORT_TEXT_COLUMNS)
+    # Most report offenses arrive once: find the few with two extract times
+    # using fixed-width aggregates, and compare columns only for those.
+    spans = rows.groupBy("INCIDENT_NUMBER", "OFFENSE_CODE").agg(
+        F.min("EXTRACT_TS").alias("__first"), F.max("EXTRACT_TS").alias("__last")
+    )
+    resent = spans.filter(F.col("__first") < F.col("__last")).select(
+        F.col("INCIDENT_NUMBER").alias("__inc"), F.col("OFFENSE_CODE").alias("__code")
+    )
+    same = rows["INCIDENT_NUMBER"].eqNullSafe(resent["__inc"]) & rows["OFFENSE_CODE"].eqNullSafe(resent["__code"])
+    rows = rows.join(resent, same, "left_semi")
     agg = rows.groupBy("INCIDENT_NUMBER", "OFFENSE_CODE").agg(
-        F.count_distinct("EXTRACT_TS").alias("versions"),
-        *[F.coalesce(_varies(c), F.lit(False)).alias(f"__chg_{c}") for c in REVISION_COLUMNS],
+        F.size(F.collect_set("EXTRACT_TS")).alias("versions"),
+        *[F.coalesce(_varies(c, c in text), F.lit(False)).alias(f"__chg_{c}") for c in REVISION_COLUMNS],
     )
     names = F.array(*[F.when(F.col(f"__chg_{c}"), F.lit(c)) for c in sorted(REVISION_COLUMNS)])
     return agg.filter(F.col("versions") >= 2).select(
