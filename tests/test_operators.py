@@ -11,7 +11,7 @@ from incidentlens.functions import calendar as cal
 from incidentlens.functions.text import clean_text, in_levels, null_safe_isin
 from incidentlens.operators import reshape
 from incidentlens.operators.joins import lookup_left_join
-from incidentlens.operators.ranking import centred_row_mean, share_of_total, top_k_with_ties
+from incidentlens.operators.ranking import centred_row_mean, top_k_with_ties
 from incidentlens.operators.sessions import session_summary
 from incidentlens.operators.spatial import TractIndex
 from incidentlens.plans import dashboard, prepare
