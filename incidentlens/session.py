@@ -8,8 +8,10 @@ session; callers set it only where it is unset (a laptop or a test).
 from __future__ import annotations
 
 import hashlib
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,25 @@ def stable_dir(spark: SparkSession, purpose: str, *parts: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/{purpose}-{digest}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Steps that run Python on executors (``mapInPandas``, ``applyInPandas``)
+    pickle their functions by reference to this package. A deployment that
+    already ships it (``--py-files`` or an installed wheel) loses nothing;
+    otherwise the package is zipped on the driver and added with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    staging = tempfile.mkdtemp(prefix="incidentlens-pkg-")
+    archive = shutil.make_archive(f"{staging}/{package.name}", "zip", root_dir=package.parent, base_dir=package.name)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

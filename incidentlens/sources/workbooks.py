@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from incidentlens.session import ship_package
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_RELS = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -117,6 +119,7 @@ def read_sheet(spark: SparkSession, folder: str, sheet: int, schema: T.StructTyp
     the header given for it in ``header_names``), cast to its declared type;
     a header missing from a workbook gives nulls.
     """
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
     cells = files.select("path", "content").mapInPandas(_decode(sheet), CELLS_SCHEMA)
     cols = []
