@@ -283,3 +283,15 @@ def test_incident_table_search_and_page(spark, sf01):
     page = dashboard.incident_table(view, sort_by=["-DATE"], offset=10, page_size=10).collect()
     ordered = dashboard.incident_table(view, sort_by=["-DATE"]).limit(20).collect()
     assert [tuple(r) for r in page] == [tuple(r) for r in ordered[10:20]]
+
+
+def test_current_reports_brute_force(spark, sf01):
+    df = _trimmed_valid(sf01)
+    df["OFFENSE_CODE"] = df["OFFENSE_CODE"].astype("Int64")
+    keys = ["INCIDENT_NUMBER", "OFFENSE_CODE"]
+    latest = df.groupby(keys, dropna=False)["EXTRACT_TS"].transform("max")
+    want = df[df["EXTRACT_TS"] == latest].drop_duplicates()
+    got = jobs.current_reports(spark, sf01)
+    from .helpers import rows_of, spark_rows
+
+    assert spark_rows(got) == rows_of(want[got.columns])
