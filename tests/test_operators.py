@@ -171,3 +171,31 @@ def test_index_join_without_broadcast_gives_same_rows(spark, sf001, monkeypatch)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert rows == broadcast_rows
+
+
+def test_sessions_with_a_hot_key_match_brute_force(spark):
+    import random
+
+    # Made-up events: one key holds a third of them, times repeat and sessions cross midnight.
+    rng = random.Random(7)
+    events = [("hot", 86_400 * 200 + rng.randrange(0, 86_400 * 20, 60)) for _ in range(3_000)]
+    events += [(f"k{i % 50}", 86_400 * 200 + rng.randrange(0, 86_400 * 20, 60)) for i in range(6_000)]
+    df = spark.createDataFrame(events, "k string, t long")
+    got = {(r["k"], r["session_start"], r["session_end"], r["n"]) for r in session_summary(df, "k", "t", 1_800).collect()}
+    want = set()
+    by_key = {}
+    for k, t in events:
+        by_key.setdefault(k, []).append(t)
+    for k, ts in by_key.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 1
+        for t in ts[1:]:
+            if t - prev <= 1_800:
+                n += 1
+            else:
+                want.add((k, start, prev, n))
+                start, n = t, 1
+            prev = t
+        want.add((k, start, prev, n))
+    assert got == want
