@@ -21,6 +21,8 @@ def query_sql(name: str) -> str:
     lines = [ln for ln in base.splitlines() if not ln.startswith("--")]
     ctes = "\n".join(lines)
     stripped = body.lstrip()
+    if stripped[:15].upper() == "WITH RECURSIVE ":
+        return "WITH RECURSIVE " + ctes + ",\n" + stripped[15:]
     if stripped[:5].upper() == "WITH ":
         return "WITH " + ctes + ",\n" + stripped[5:]
     return "WITH " + ctes + "\n" + body
