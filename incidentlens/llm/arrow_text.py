@@ -65,10 +65,24 @@ def powers(n: int, base: int = BASE) -> np.ndarray:
     return _powers(1 << max(16, (n - 1).bit_length()), base)[:n]
 
 
+@lru_cache(maxsize=1)
+def _all_codes() -> np.ndarray:
+    """A 64-bit odd code for each byte."""
+    return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
+
+
+def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes; a run ends where the next one starts."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    sums = np.add.reduceat(_all_codes()[data] * powers(len(data)), starts)
+    return mix(sums * powers(len(data), pow(BASE, -1, 1 << 64))[starts])
+
+
 @lru_cache(maxsize=1)
 def _byte_codes() -> np.ndarray:
     """A 64-bit code for each byte; letters A-Z share the codes of a-z, bytes outside words are 0."""
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
+    codes = _all_codes().copy()
     codes[65:91] = codes[97:123]
     outside = [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
     codes[outside] = 0

@@ -188,7 +188,7 @@ def search(index: DataFrame, benchmark: DataFrame, text: str = "text", item: str
                     else:
                         spans[r].append({"start": s, "end": e})
                     items[r].update(query["items"][window[i]].tolist())
-                named = [sorted(query["names"][i] for i in x) for x in items]
+                named = [sorted({query["names"][i] for i in x}) for x in items]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row"), batch.column("key"), batch.column("n_words"), pa.array(spans, span_type), pa.array(named, pa.list_(pa.string()))],
                     names=["row", "key", "n_words", "spans", "items"])

@@ -1,16 +1,46 @@
-"""Ready-made corpus jobs over a data folder: each takes (spark, data_dir) and returns a DataFrame."""
+"""Ready-made corpus jobs over a data folder: each takes (spark, data_dir) and returns a DataFrame.
+
+``data_dir`` holds ``documents``, ``benchmark``, ``labels`` and
+``conversations`` as Parquet. Tokenizer files lie in the folder that the
+environment variable TOKENIZER_DIR names, unless ``tokenizer_dir`` is given.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from incidentlens.llm import decontaminate, exact_dedup, packing, token_counts
 
-from incidentlens.llm import decontaminate
+TOKEN_LIMIT = 512
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that lie in benchmark windows, and the items they come from."""
     return decontaminate.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and byte-level BPE tokens of each document, and whether it exceeds 512 tokens."""
+    counts = token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts equal up to white space, and whether it is the one that stays."""
+    return exact_dedup.duplicate_groups(table(spark, data_dir, "documents")).drop("row")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every document piece in training sequences of at most 4096 tokens."""
+    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
