@@ -7,30 +7,31 @@ from pyspark.sql import functions as F
 
 from incidentlens.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id", src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    Minimum-label propagation: each round, every vertex takes the smallest
-    label among itself and its neighbours. Each round is two joins and one
-    aggregate on the vertex key; the loop stops when no label changes. The
-    number of rounds is bounded by the graph's diameter, which suits sparse
-    area-adjacency graphs. Each round's labels are checkpointed to the
-    shared checkpoint folder, which keeps the plan from growing with the
-    rounds and survives lost executors.
+    Each round, every vertex takes the smallest label among itself and its
+    neighbours, then the label of the vertex that label names (pointer
+    jumping), so the number of rounds grows with the logarithm of the longest
+    path. The loop ends when no label changes. Labels are checkpointed to the
+    shared folder each round, which keeps the plan from growing and survives
+    lost executors.
     """
     checkpoint_root(vertices.sparkSession)
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     ).distinct().checkpoint()
-    labels = vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offered = both.join(labels, both["a"] == labels["v"]).select(F.col("b").alias("v"), "label")
-        updated = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") < F.col("old")).count()
-        labels = updated
-        if changed == 0:
-            break
+    labels = vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")).distinct().checkpoint()
+    changed = 1
+    while changed:
+        offered = both.join(labels, both["a"] == labels["v"]).select(F.col("b").alias("v"), "label", F.lit(None).cast("boolean").alias("own"))
+        own = labels.select("v", "label", F.lit(True).alias("own"))
+        nearest = own.unionByName(offered).groupBy("v").agg(
+            F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old"))
+        target = labels.select(F.col("v").alias("at"), F.col("label").alias("next"))
+        updated = nearest.join(target, nearest["label"] == target["at"], "left").select(
+            "v", "old", F.least("label", "next").alias("label")).checkpoint()
+        changed = updated.filter(F.col("label") < F.col("old")).count()
+        labels = updated.select("v", "label")
     return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
