@@ -14,10 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incidentlens.llm.membership import maybe_member
 from incidentlens.session import ship_package, work_dir
 
 OWNER_ROWS = 500_000  # fingerprints for which one owner answers, about
-FILTER_WORDS = 1 << 20  # 64-bit words of the membership filter, at most
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -86,26 +86,6 @@ def shared_fingerprints(prints: DataFrame, owners: int) -> DataFrame:
     return prints.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(receive, "print long").distinct()
 
 
-def maybe_member(df: DataFrame, column: Column, members: DataFrame, count: int) -> DataFrame:
-    """Rows of ``df`` whose long ``column`` may be among the ``count`` distinct longs of ``members``.
-
-    A bit table of bounded size is broadcast, so ``df`` is not shuffled. Some
-    other rows pass too, more of them when ``members`` outgrows the table.
-    """
-    words = min(FILTER_WORDS, max(64, count // 4))
-
-    def word(value: Column) -> Column:
-        return F.pmod(value, F.lit(words))
-
-    def bit(value: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(value, 40), F.lit(64)).cast("int"))
-
-    value = F.col(members.columns[0])
-    table = members.groupBy(word(value).alias("_word")).agg(F.bit_or(bit(value)).alias("_bits"))
-    found = df.withColumn("_value", column).join(F.broadcast(table), word(F.col("_value")) == F.col("_word"))
-    return found.filter(F.col("_bits").bitwiseAND(bit(F.col("_value"))) != 0).drop("_value", "_word", "_bits")
-
-
 def normalised(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; null as empty."""
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[\x20\x09-\x0D]+", " ")

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.llm import decontaminate, exact_dedup, packing, token_counts
+from incidentlens.llm import decontaminate, exact_dedup, language, packing, token_counts
+from incidentlens.llm import near_duplicates as near_duplicate_join
 
 TOKEN_LIMIT = 512
 
@@ -44,3 +45,16 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every document piece in training sequences of at most 4096 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts that share at least 0.8 of their five-word shingles."""
+    return near_duplicate_join.near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of the labelled documents is held out from learning."""
+    share = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang", F.coalesce(share == 2, F.lit(True)).alias("held_out"))
+    model = language.train(docs.filter(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), model).drop("text")
