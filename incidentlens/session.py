@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library relies on: UTC calendar dates, adaptive
 # execution with skew handling, and Arrow for the few pandas steps.
@@ -66,6 +66,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared root and read it back.
+
+    This cuts lineage and plan alike: unlike ``checkpoint()`` it carries no
+    constraints of the old plan along, which pile up in iterative jobs.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stable_dir(spark: SparkSession, purpose: str, *parts: str) -> str:
     """A folder under the shared root that is the same for the same purpose and inputs.
 
