@@ -79,6 +79,15 @@ def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(sums * powers(len(data), pow(BASE, -1, 1 << 64))[starts])
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; A-Z are read as a-z."""
+    codes = _all_codes().copy()
+    codes[65:91] = codes[97:123]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * powers(len(data) or 1)[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(len(data) + 1, pow(BASE, -1, 1 << 64))[starts])
+
+
 @lru_cache(maxsize=1)
 def _byte_codes() -> np.ndarray:
     """A 64-bit code for each byte; letters A-Z share the codes of a-z, bytes outside words are 0."""

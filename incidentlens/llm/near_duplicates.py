@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from incidentlens.llm.arrow_text import blocks, mix, utf8, words
 from incidentlens.llm.membership import maybe_member
 from incidentlens.operators.graph import connected_components
-from incidentlens.session import ship_package, work_dir
+from incidentlens.session import ship_package, stored
 
 NGRAM = 5
 THRESHOLD = 0.8
@@ -121,46 +121,42 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     """
     spark = docs.sparkSession
     ship_package(spark)
-    folder = work_dir(spark, "near-duplicates")
     signed = signatures(docs, text, key, n, band_count(threshold, recall), BAND_ROWS).withColumn("row", F.monotonically_increasing_id())
-    signed.write.parquet(f"{folder}/signatures")
-    signed = spark.read.schema(signed.schema).parquet(f"{folder}/signatures")
+    signed = stored(signed, "signatures")
 
     buckets = signed.filter("vertex is not null").select("vertex", F.posexplode("bands").alias("band", "hash")).select(
         F.xxhash64("band", "hash").alias("bucket"), "vertex")
     leaders = buckets.groupBy("bucket").agg(F.min("vertex").alias("leader"), F.max("vertex").alias("last")).filter("leader < last").drop("last")
-    members = buckets.join(leaders, "bucket").distinct().checkpoint()
-    sets = ngram_sets(docs, text, n, members.select("vertex").distinct())
-    sets.write.parquet(f"{folder}/sets")
-    sets = spark.read.schema(sets.schema).parquet(f"{folder}/sets")
+    members = stored(buckets.join(leaders, "bucket").distinct(), "bucket-members")
+    sets = stored(ngram_sets(docs, text, n, members.select("vertex").distinct()), "ngram-sets")
 
     # First round: every member against the leader of its bucket.
-    tested = similarity(members.filter("vertex != leader").select(F.col("leader").alias("a"), F.col("vertex").alias("b")).distinct(), sets).checkpoint()
+    tested = stored(similarity(members.filter("vertex != leader").select(F.col("leader").alias("a"), F.col("vertex").alias("b")).distinct(), sets), "tested-pairs")
     links = tested.filter(F.col("similarity") >= threshold).select("a", "b")
     labels = _labels(links)
     distance = tested.select(F.col("a").alias("leader"), F.col("b").alias("vertex"), (1 - F.col("similarity")).alias("distance"))
-    rest = _labelled(members.join(distance, ["leader", "vertex"]), labels, "vertex", "leader")
-    nearest = rest.filter("vertex_label != leader_label").groupBy("bucket").agg(F.min("distance").alias("nearest"))
-    inside = F.col("vertex_label") == F.col("leader_label")
-    rest = rest.join(nearest, "bucket").filter(~inside | (F.col("distance") >= F.col("nearest") - (1 - threshold) - 1e-9)).select("bucket", "vertex", "leader").checkpoint()
+    rest = _split(members.join(distance, ["leader", "vertex"]), labels)
+    nearest = rest.filter("not inside").groupBy("bucket").agg(F.min("distance").alias("nearest"))
+    may_link = ~F.col("inside") | (F.col("distance") >= F.col("nearest") - (1 - threshold) - 1e-9)
+    rest = stored(rest.join(nearest, "bucket").filter(may_link).drop("distance", "nearest"), "open-members")
 
     # Further rounds: members outside the leader's class lead in turn, four times as many each round.
     lead = 1
     while not rest.isEmpty():
-        now = _labelled(rest, labels, "vertex", "leader").withColumn("inside", F.col("vertex_label") == F.col("leader_label"))
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("vertex"))
-        leading = now.filter(~F.col("inside")).withColumn("place", place).filter(F.col("place") <= lead).select(
-            "bucket", F.col("vertex").alias("a"), F.col("vertex_label").alias("a_label"))
-        pairs = now.join(leading, "bucket").filter(F.col("vertex_label") != F.col("a_label")).select(
-            F.least("a", "vertex").alias("a"), F.greatest("a", "vertex").alias("b")).distinct()
-        found = similarity(pairs.join(tested, ["a", "b"], "left_anti"), sets).checkpoint()
-        if not found.filter(F.col("similarity") >= threshold).isEmpty():
-            links = links.unionByName(found.filter(F.col("similarity") >= threshold).select("a", "b"))
-            labels = _labels(links)
+        leading = stored(rest.filter("not inside").withColumn("place", place).filter(F.col("place") <= lead).select(
+            "bucket", F.col("vertex").alias("a"), F.col("label").alias("a_label")), "leading-members")
+        pairs = rest.join(leading, "bucket").filter("label != a_label").select(F.least("a", "vertex").alias("a"), F.greatest("a", "vertex").alias("b")).distinct()
+        found = stored(similarity(pairs.join(tested, ["a", "b"], "left_anti"), sets), "tested-pairs")
         tested = tested.unionByName(found)
-        left = _labelled(rest.join(leading.select("bucket", F.col("a").alias("vertex")), ["bucket", "vertex"], "left_anti"), labels, "vertex", "leader")
-        several = left.groupBy("bucket").agg(F.max(F.col("vertex_label") != F.col("leader_label")).alias("open"), F.count("*").alias("size")).filter("open and size > 1")
-        rest = left.join(several, "bucket", "left_semi").select("bucket", "vertex", "leader").checkpoint()
+        linked = found.filter(F.col("similarity") >= threshold).select("a", "b")
+        if not linked.isEmpty():
+            links = links.unionByName(linked)
+            labels = _labels(links)
+        led = leading.select("bucket", F.col("a").alias("vertex"))
+        left = stored(_split(rest.select("bucket", "vertex", "leader").join(led, ["bucket", "vertex"], "left_anti"), labels), "open-members")
+        several = left.groupBy("bucket").agg(F.min("inside").alias("done"), F.count("*").alias("size")).filter("not done and size > 1")
+        rest = left.join(several, "bucket", "left_semi")
         lead *= 4
 
     degree = links.select(F.explode(F.array("a", "b")).alias("vertex")).groupBy("vertex").count()
@@ -180,12 +176,15 @@ def _labels(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.explode(F.array("a", "b")).alias("vertex")), links, "vertex", "a", "b").withColumnRenamed("component", "label")
 
 
-def _labelled(df: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
-    """``df`` with the label of the vertex in each of ``columns``; a vertex without links is its own label."""
-    for c in columns:
-        df = df.join(labels.select(F.col("vertex").alias(f"_{c}"), F.col("label").alias(f"{c}_label")), F.col(c) == F.col(f"_{c}"), "left").withColumn(
-            f"{c}_label", F.coalesce(f"{c}_label", c)).drop(f"_{c}")
-    return df
+def _split(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with their class ``label`` and whether it is that of their leader (``inside``).
+
+    A vertex without links is its own label.
+    """
+    led = labels.select(F.col("vertex").alias("leader"), F.col("label").alias("home"))
+    found = members.join(labels, "vertex", "left").join(led, "leader", "left")
+    label = F.coalesce("label", "vertex")
+    return found.select(*members.columns, label.alias("label"), (label == F.coalesce("home", "leader")).alias("inside"))
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = THRESHOLD) -> DataFrame:

@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.llm import decontaminate, exact_dedup, language, packing, token_counts
+from incidentlens.llm import decontaminate, exact_dedup, language, packing, pseudonyms, quality, token_counts
 from incidentlens.llm import near_duplicates as near_duplicate_join
 
 TOKEN_LIMIT = 512
+GOOD = 2  # grade of a text that is neither toxic (0) nor of low quality (1)
+SELECT_AT = 0.2  # grades count equally in fitting, but most texts are good
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +60,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang", F.coalesce(share == 2, F.lit(True)).alias("held_out"))
     model = language.train(docs.filter(~F.col("held_out")))
     return language.identify(docs.drop("lang"), model).drop("text")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Documents with personal data replaced by keyed pseudonyms; PSEUDONYM_KEY holds the key."""
+    secret = key or os.environ.get("PSEUDONYM_KEY", "no secret: set PSEUDONYM_KEY")
+    return pseudonyms.pseudonymise(table(spark, data_dir, "documents").select("doc_id", "text"), secret)
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of each document, the probability that it is good, and whether that selects it."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, GOOD)
+    model = quality.train(docs, labels.select("doc_id", grade.alias("grade")))
+    found = quality.grade_texts(docs, model, GOOD)
+    return found.withColumn("selected", F.coalesce(F.col("probability") >= SELECT_AT, F.lit(True)))
