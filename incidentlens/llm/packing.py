@@ -123,7 +123,18 @@ def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list
 
 
 def plan(histogram: dict[int, int], capacity: int = CAPACITY, groups: int = GROUPS) -> list[tuple[int, list[int]]]:
-    """Sequences as (how many, lengths of the pieces in each) that hold exactly the pieces of ``histogram``."""
+    """Sequences as (how many, lengths of the pieces in each) that hold exactly the pieces of ``histogram``.
+
+    Where best fit alone needs fewer sequences than linear grouping, as it may
+    when there are too few short pieces to fill what rounding up leaves, its
+    plan is taken.
+    """
+    plans = (grouped_plan(histogram, capacity, groups), _best_fit([], histogram, capacity))
+    return min(plans, key=lambda made: sum(count for count, _ in made))
+
+
+def grouped_plan(histogram: dict[int, int], capacity: int, groups: int) -> list[tuple[int, list[int]]]:
+    """The plan of the linear grouping scheme."""
     left = {n: c for n, c in histogram.items() if c}
     long = sorted((n for n in left if n > capacity // SHORT), reverse=True)
     made: list[tuple[int, list[int]]] = []
