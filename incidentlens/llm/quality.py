@@ -27,7 +27,7 @@ SAMPLE_TEXTS = 8_000  # rated texts that fitting reads, at most
 EPOCHS = 20
 BATCH = 64
 RATE = 0.05
-PENALTY = 1e-3
+PENALTY = 60.0  # pull of all weights towards 0, shared out among the sample's texts
 LEAST_TEXTS = 0.002  # share of the sample that must hold a word for it to get a weight
 
 
@@ -106,7 +106,7 @@ def fit(texts: list[bytes], grades: list[int], seed: int = 5) -> GradeModel | No
             upper, lower = above[rows, y], above[rows, y + 1]
             scale = share[y] / np.maximum(upper - lower, 1e-6) / len(own)
             d_upper, d_lower = upper * (1 - upper) * scale, lower * (1 - lower) * scale
-            slope = np.bincount(buckets[at], (d_lower - d_upper)[text] * weight[at], minlength=BUCKETS) + PENALTY * weights
+            slope = np.bincount(buckets[at], (d_lower - d_upper)[text] * weight[at], minlength=BUCKETS) + PENALTY / len(texts) * weights
             squares += slope * slope
             weights -= RATE * slope / np.sqrt(squares)
             d_threshold = np.bincount(y, d_upper, minlength=len(levels) + 1)[1: len(levels)] - np.bincount(y, d_lower, minlength=len(levels))[: len(levels) - 1]

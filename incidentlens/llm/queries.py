@@ -17,7 +17,7 @@ from incidentlens.llm import near_duplicates as near_duplicate_join
 
 TOKEN_LIMIT = 512
 GOOD = 2  # grade of a text that is neither toxic (0) nor of low quality (1)
-SELECT_AT = 0.2  # grades count equally in fitting, but most texts are good
+SELECT_AT = 0.15  # grades count equally in fitting, but most texts are good
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
