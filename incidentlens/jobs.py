@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from incidentlens import config, session
 from incidentlens.functions import calendar as cal
@@ -28,8 +29,8 @@ _INDEXES: dict[tuple[str, str], TractIndex] = {}
 
 
 def tract_index(spark: SparkSession, data_dir: str) -> TractIndex:
-    """The grid index of the folder's tract layer, built once per application."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The grid index of the folder's tract layer, built once per application and state of the layer's files."""
+    key = (spark.sparkContext.applicationId, session.input_stamp(spark, f"{data_dir}/tracts.parquet"))
     if key not in _INDEXES:
         _INDEXES[key] = TractIndex.build(Tables(spark, data_dir).tracts())
     return _INDEXES[key]
@@ -76,34 +77,39 @@ def incidents_from_raw(spark: SparkSession, data_dir: str, with_position: bool =
 
 
 POSITION_COLUMNS = (SOURCE_FILE, SOURCE_ROW, prepare.CODE_ROW)
-_PREPARED: dict[tuple[str, str, str], str] = {}
+_PREPARED: dict[tuple[str, str, str], tuple[str, StructType]] = {}
 
 
-def _materialized(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Path of the prepared table of ``kind`` for ``data_dir``, written once per application.
+SOURCES = ("incident_reports", "offense_codes", "crime_classes", "tracts")
+
+
+def _materialized(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The prepared table of ``kind`` for ``data_dir``, written once per application and state of the source files.
 
     Dashboards and reports read this Parquet table (partitioned by YEAR)
-    instead of re-parsing the raw feed for every output.
+    instead of re-parsing the raw feed for every output. New or replaced
+    source files lead to a new table.
     """
-    key = (spark.sparkContext.applicationId, data_dir, kind)
+    stamp = session.input_stamp(spark, *(f"{data_dir}/{name}.parquet" for name in SOURCES))
+    key = (spark.sparkContext.applicationId, stamp, kind)
     if key not in _PREPARED:
-        path = session.stable_dir(spark, f"prepared-{kind}", spark.sparkContext.applicationId, data_dir)
         df = incidents_from_raw(spark, data_dir, with_position=True) if kind == "incidents" else clean_from_raw(spark, data_dir)
+        path = session.stable_dir(spark, f"prepared-{kind}", *key)
         prepare.write_incidents(df, path)
-        _PREPARED[key] = path
-    return _PREPARED[key]
+        _PREPARED[key] = path, df.schema  # an empty table has no files to take the schema from
+    path, schema = _PREPARED[key]
+    return spark.read.schema(schema).parquet(path)
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned and enriched reports, prepared once per application."""
-    return spark.read.parquet(_materialized(spark, data_dir, "clean")).select(*prepare.CLEAN_COLUMNS)
+    return _materialized(spark, data_dir, "clean").select(*prepare.CLEAN_COLUMNS)
 
 
 def incidents(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
     """The incidents table, prepared once per application and read from Parquet."""
-    table = spark.read.parquet(_materialized(spark, data_dir, "incidents"))
     extra = POSITION_COLUMNS if with_position else ()
-    return table.select(*prepare.INCIDENT_COLUMNS, *extra)
+    return _materialized(spark, data_dir, "incidents").select(*prepare.INCIDENT_COLUMNS, *extra)
 
 
 def view(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
@@ -132,7 +138,8 @@ def locate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the incidents table, write it (replacing the last run's output) and read it back."""
     path = write_prepared_incidents(spark, data_dir)
-    return spark.read.parquet(path).select(*prepare.INCIDENT_COLUMNS)
+    schema = incidents_from_raw(spark, data_dir).schema  # an empty table has no files to take it from
+    return spark.read.schema(schema).parquet(path).select(*prepare.INCIDENT_COLUMNS)
 
 
 # Dashboard -------------------------------------------------------------------
@@ -325,7 +332,7 @@ def weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_month_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.year_month_levels(clean(spark, data_dir))
+    return trends.year_month_levels(incidents(spark, data_dir))
 
 
 def year_over_year_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,10 +152,10 @@ def write_incidents(incidents: DataFrame, path: str, partition_by_year: bool = T
 
     Partitioning by ``YEAR`` lets date-range filters skip whole folders, and
     sorting each task's rows by date keeps row-group date ranges narrow, so
-    filters inside a year skip row groups too. No shuffle is added: each
-    task writes its own rows.
+    filters inside a year skip row groups too. Rows are first rebalanced by
+    year: otherwise every task would write a file for each year.
     """
     if partition_by_year:
-        incidents.sortWithinPartitions("YEAR", "DATE").write.mode("overwrite").partitionBy("YEAR").parquet(path)
+        incidents.hint("rebalance", "YEAR").sortWithinPartitions("YEAR", "DATE").write.mode("overwrite").partitionBy("YEAR").parquet(path)
     else:
         incidents.write.mode("overwrite").parquet(path)

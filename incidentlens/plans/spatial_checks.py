@@ -17,9 +17,8 @@ from incidentlens.session import checkpoint_root
 # Cells per degree of the finest search grid, and the factor between levels.
 NEAREST_BASE_SCALE = 512.0
 NEAREST_LEVEL_FACTOR = 4.0
-# Levels up to cells of 512 degrees, enough for any longitude and latitude.
-NEAREST_LEVELS = 10
 TIE_TOLERANCE = 1e-12
+LARGEST = 1e15  # beyond it, and for NaN, no distance in degrees can be told
 
 
 def report_locations(reports: DataFrame) -> DataFrame:
@@ -66,18 +65,18 @@ def nearest_tracts(points: DataFrame, tracts: DataFrame, x: str = "Long", y: str
     and each point meets the edges of the 3 x 3 cells around its own. The
     nearest candidate is exact once its distance is at most one cell side,
     since every edge outside the block is at least that far. Unresolved
-    points move to a grid four times coarser. Returns x, y, GEOID10 and
+    points move to a grid four times coarser, as often as it takes, so a mistyped
+    coordinate far off the map gets its tract too. Returns x, y, GEOID10 and
     distance; ties within 1e-12 go to the smallest GEOID10.
     """
     checkpoint_root(points.sparkSession)
     edges = tract_edges(tracts.select("FID", "geometry")).join(tracts.select("FID", "GEOID10"), "FID").checkpoint()
-    remaining = points.select(F.col(x).alias("__x"), F.col(y).alias("__y")).distinct().checkpoint()
+    remaining = points.select(F.col(x).alias("__x"), F.col(y).alias("__y")).distinct()
+    remaining = remaining.filter((F.abs("__x") < LARGEST) & (F.abs("__y") < LARGEST)).checkpoint()
     found: list[DataFrame] = []
     scale = NEAREST_BASE_SCALE
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    for level in range(NEAREST_LEVELS):
-        if remaining.isEmpty():
-            break
+    while not found or not (remaining.isEmpty() or edges.isEmpty()):
         s = F.lit(scale)
         cells = (
             edges.select(
@@ -107,9 +106,7 @@ def nearest_tracts(points: DataFrame, tracts: DataFrame, x: str = "Long", y: str
             .groupBy("__x", "__y")
             .agg(F.min("GEOID10").alias("GEOID10"), F.min("__dmin").alias("distance"))
         )
-        last = level == NEAREST_LEVELS - 1
-        resolved = best if last else best.filter(F.col("distance") + TIE_TOLERANCE <= F.lit(1.0 / scale))
-        resolved = resolved.checkpoint()
+        resolved = best.filter(F.col("distance") + TIE_TOLERANCE <= F.lit(1.0 / scale)).checkpoint()
         found.append(resolved)
         remaining = remaining.join(resolved.select("__x", "__y"), ["__x", "__y"], "left_anti").checkpoint()
         scale /= NEAREST_LEVEL_FACTOR

@@ -77,28 +77,23 @@ def weekly_counts(clean: DataFrame) -> DataFrame:
     return _dated(clean).groupBy("YEAR", "WEEK").agg(_count())
 
 
-def year_month_levels(df: DataFrame) -> DataFrame:
-    """Observed ``YEAR_MONTH`` labels with their first day and 1-based position in time order."""
-    months = _dated(df).groupBy("YEAR_MONTH").agg(F.min(cal.month_start(F.col("DATE"))).alias("month"))
-    return months.withColumn("level", F.dense_rank().over(Window.orderBy("month")).cast("int"))
+def year_month_levels(incidents: DataFrame) -> DataFrame:
+    """Observed ``YEAR_MONTH`` labels with their 1-based position in time order."""
+    months = _dated(incidents).groupBy("YEAR_MONTH").agg(F.min(cal.month_start(F.col("DATE"))).alias("month"))
+    return months.select("YEAR_MONTH", F.dense_rank().over(Window.orderBy("month")).cast("int").alias("ordinal"))
 
 
 def year_over_year_by_group(incidents: DataFrame) -> DataFrame:
-    """Rows per offense group and year with the previous year's count and the change.
+    """Rows per offense group and year with the previous year's count and the relative change.
 
-    ``prev_n`` is the same group's count in the calendar year before (null
-    when it had none); ``change`` is n - prev_n and ``change_share`` the
-    change relative to prev_n.
+    ``prev_n`` is the same group's count in the calendar year before, 0 when
+    it had none; ``change`` is (n - prev_n) / prev_n, null without a previous
+    count.
     """
     yearly = _dated(incidents).groupBy("OFFENSE_CODE_GROUP", "YEAR").agg(_count())
     w = Window.partitionBy("OFFENSE_CODE_GROUP").orderBy("YEAR")
-    prev_year, prev_n = F.lag("YEAR").over(w), F.lag("n").over(w)
-    prev = F.when(prev_year == F.col("YEAR") - 1, prev_n)
-    return (
-        yearly.withColumn("prev_n", prev)
-        .withColumn("change", F.col("n") - F.col("prev_n"))
-        .withColumn("change_share", F.col("change") / F.col("prev_n"))
-    )
+    prev = F.when(F.lag("YEAR").over(w) == F.col("YEAR") - 1, F.lag("n").over(w)).otherwise(0)
+    return yearly.withColumn("prev_n", prev).withColumn("change", F.try_divide(F.col("n") - F.col("prev_n"), F.col("prev_n")))
 
 
 def daily_calendar(daily: DataFrame, *keys: str) -> DataFrame:

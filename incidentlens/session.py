@@ -86,6 +86,20 @@ def stable_dir(spark: SparkSession, purpose: str, *parts: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{digest}"
 
 
+def input_stamp(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``, which changes when data is added or replaced."""
+    stamp = hashlib.sha1()
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        stamp.update("\n".join(sorted(found)).encode())
+    return stamp.hexdigest()
+
+
 _SHIPPED: set[str] = set()
 
 

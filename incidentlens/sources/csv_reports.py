@@ -24,6 +24,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     raw = (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
+        .option("enforceSchema", "false")  # a file whose header differs from the first one's raises instead of shifting columns
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")

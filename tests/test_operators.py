@@ -199,3 +199,48 @@ def test_sessions_with_a_hot_key_match_brute_force(spark):
             prev = t
         want.add((k, start, prev, n))
     assert got == want
+
+
+def test_components_of_a_long_path(spark):
+    from incidentlens.operators.graph import connected_components
+
+    edges = spark.range(199).selectExpr("id AS src", "id + 1 AS dst")
+    found = connected_components(spark.range(202), edges).groupBy("component").count().collect()
+    assert sorted((r["component"], r["count"]) for r in found) == [(0, 200), (200, 1), (201, 1)]
+
+
+def test_far_off_points_get_their_nearest_tract(spark, sf001):
+    from incidentlens.plans.spatial_checks import nearest_tracts
+
+    # Made-up typing errors: a lost decimal point in either coordinate.
+    points = spark.createDataFrame([(-71058.0, 42.3), (-71.0, 4230.0)], "Long double, Lat double")
+    found = nearest_tracts(points, spark.read.parquet(f"{sf001}/tracts.parquet")).collect()
+    assert {(r["Long"], r["Lat"]) for r in found} == {(-71058.0, 42.3), (-71.0, 4230.0)}
+    assert all(r["GEOID10"] and r["distance"] > 4000 for r in found)
+
+
+def test_prepared_tables_follow_the_source_files(spark, sf001, tmp_path):
+    import shutil
+    from pathlib import Path
+
+    from incidentlens import jobs
+
+    for name in jobs.SOURCES:
+        target = tmp_path / f"{name}.parquet"
+        if name == "incident_reports":
+            target.mkdir()
+            shutil.copyfile(Path(sf001) / f"{name}.parquet", target / "first.parquet")
+        else:
+            shutil.copyfile(Path(sf001) / f"{name}.parquet", target)
+    before = jobs.incidents(spark, str(tmp_path)).count()
+    shutil.copyfile(Path(sf001) / "incident_reports.parquet", tmp_path / "incident_reports.parquet" / "second.parquet")
+    assert before and jobs.incidents(spark, str(tmp_path)).count() == 2 * before
+
+
+def test_a_feed_without_rows_prepares_to_nothing(spark, sf001, tmp_path):
+    from incidentlens import jobs
+
+    for name in jobs.SOURCES:
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.limit(0) if name == "incident_reports" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert jobs.prepare_incidents(spark, str(tmp_path)).count() == jobs.counts_by_hour(spark, str(tmp_path)).count() == 0
