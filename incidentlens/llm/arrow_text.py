@@ -29,12 +29,12 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_BYTE
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the ``rows + 1`` offsets into them; null rows are empty."""
+    """The bytes of a string or binary column and the ``rows + 1`` offsets into them; null rows are empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string())
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset) if len(column) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -66,7 +66,7 @@ def powers(n: int, base: int = BASE) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _all_codes() -> np.ndarray:
+def all_codes() -> np.ndarray:
     """A 64-bit odd code for each byte."""
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 
@@ -75,13 +75,13 @@ def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of bytes; a run ends where the next one starts."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    sums = np.add.reduceat(_all_codes()[data] * powers(len(data)), starts)
+    sums = np.add.reduceat(all_codes()[data] * powers(len(data)), starts)
     return mix(sums * powers(len(data), pow(BASE, -1, 1 << 64))[starts])
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes; A-Z are read as a-z."""
-    codes = _all_codes().copy()
+    codes = all_codes().copy()
     codes[65:91] = codes[97:123]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * powers(len(data) or 1)[: len(data)], out=sums[1:])
@@ -91,7 +91,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 @lru_cache(maxsize=1)
 def _byte_codes() -> np.ndarray:
     """A 64-bit code for each byte; letters A-Z share the codes of a-z, bytes outside words are 0."""
-    codes = _all_codes().copy()
+    codes = all_codes().copy()
     codes[65:91] = codes[97:123]
     outside = [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
     codes[outside] = 0

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.llm import decontaminate, exact_dedup, language, packing, pseudonyms, quality, token_counts
+from incidentlens.llm import decontaminate, exact_dedup, language, packing, pseudonyms, quality, repeated_text, token_counts
 from incidentlens.llm import near_duplicates as near_duplicate_join
 
 TOKEN_LIMIT = 512
@@ -44,6 +44,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(table(spark, data_dir, "documents")).drop("row")
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that repeat 100 bytes or more of earlier text, and a digest of the others."""
+    found = repeated_text.remove_repeats(table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every document piece in training sequences of at most 4096 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
