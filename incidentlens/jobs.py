@@ -10,6 +10,8 @@ neighbourhood, dates from 2015-01-01 with no upper bound, offense group
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,6 +26,13 @@ from incidentlens.sources.tables import SOURCE_FILE, SOURCE_ROW, Tables
 
 DRILL_DOWN_OFFENSES = ("Assault - Serious",)
 DEFAULT_FILTERS = config.Filters()
+NOWCAST_DAY = dt.date(2024, 12, 31)
+# Selections that compare_selections sets side by side.
+SELECTIONS = {
+    "harbour": config.Filters(("Part One", "Part Two"), ("Marrow Bay", "Saltmarsh", "Tanner's Wharf"), dt.date(2018, 1, 1), dt.date(2019, 12, 31)),
+    "corner": config.Filters(("Part Two",), ("Saint-Rémy Corner", "Marrow Bay"), dt.date(2019, 1, 1), dt.date(2022, 6, 30)),
+    "calls": config.Filters(("Part Three", "Other"), None, dt.date(2020, 3, 15), dt.date(2020, 6, 14)),
+}
 
 _INDEXES: dict[tuple[str, str], TractIndex] = {}
 
@@ -201,6 +210,14 @@ def weekday_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.weekday_hour_grid(offense_view(spark, data_dir))
 
 
+def offense_heatmap_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.offense_heatmap_matrices(view(spark, data_dir))
+
+
+def compare_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.compare_selections(incidents(spark, data_dir), SELECTIONS)
+
+
 def incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.incident_table(view(spark, data_dir))
 
@@ -283,6 +300,19 @@ def multi_offense_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.multi_offense_incidents(raw_reports(spark, data_dir))
 
 
+def preparation_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.preparation_row_accounting(raw_reports(spark, data_dir), t.offense_codes(), t.crime_classes(), tract_index(spark, data_dir))
+
+
+def nowcast_recent_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.nowcast_recent_days(raw_reports(spark, data_dir), NOWCAST_DAY)
+
+
+def suggest_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial_checks.suggest_missing_locations(prepare.valid_reports(raw_reports(spark, data_dir)), tract_index(spark, data_dir))
+
+
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.report_revisions(raw_reports(spark, data_dir))
 

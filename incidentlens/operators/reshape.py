@@ -35,8 +35,8 @@ def dense_grid(df: DataFrame, row_key: str, col_key: str) -> DataFrame:
     return joined.select(row_key, col_key, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
 
-def wide_grid(df: DataFrame, row_key: str, col_key: str, col_values: list) -> DataFrame:
-    """Counts as a matrix: one row per observed ``row_key``, one column per value in ``col_values``.
+def wide_grid(df: DataFrame, row_key: str | list[str], col_key: str, col_values: list) -> DataFrame:
+    """Counts as a matrix: one row per observed ``row_key`` (or combination of keys), one column per value in ``col_values``.
 
     Listing the column values keeps Spark from running a separate job to
     find them; cells without rows are 0.

@@ -9,11 +9,11 @@ grow with the feed:
 
 * The plane is cut into square cells of side ``1 / scale`` degrees, where
   ``scale`` is a power of two so ``floor(x * scale)`` is exact.
-* A cell that no tract ring passes through lies wholly inside or wholly
-  outside that tract; the cell centre decides which. Such *full* cells need
+* A cell that no ring of a polygon passes through lies wholly inside or wholly
+  outside that polygon; the cell centre decides which. Such *full* cells need
   no test at all.
-* A cell that a ring may pass through is a *boundary* cell. It carries the
-  tract's edges that cross the cell's horizontal band at or right of the
+* A cell that a ring may pass through is a *boundary* cell. It carries, polygon
+  by polygon since those of one tract may overlap, the edges that cross the cell's horizontal band at or right of the
   cell, which is every edge a point in the cell can lie on or whose crossing
   with a ray cast to the right can matter.
 
@@ -163,44 +163,47 @@ class TractIndex:
                 "edge": F.struct("ax", "ay", "bx", "by"),
             }
         )
-        # Edges of each tract per horizontal band of cells.
+        # Edges of each polygon per horizontal band of cells.
         bands = (
-            edges.select("FID", F.explode(F.sequence("y0", "y1")).alias("cy"), "edge")
-            .groupBy("FID", "cy")
+            edges.select("FID", "part", F.explode(F.sequence("y0", "y1")).alias("cy"), "edge")
+            .groupBy("FID", "part", "cy")
             .agg(F.collect_list("edge").alias("band_edges"))
         )
         # Cells a ring may pass through: the cells of each edge's bounding box.
-        boundary = explode_cells(edges, "FID").distinct()
-        # Every cell of each tract's bounding box.
-        boxes = edges.groupBy("FID").agg(
+        boundary = explode_cells(edges, "FID", "part").distinct()
+        # Every cell of each polygon's bounding box.
+        boxes = edges.groupBy("FID", "part").agg(
             F.min("x0").alias("x0"), F.max("x1").alias("x1"), F.min("y0").alias("y0"), F.max("y1").alias("y1")
         )
-        box_cells = explode_cells(boxes, "FID")
+        box_cells = explode_cells(boxes, "FID", "part")
         centre_x = (F.col("cx") + 0.5) / s
         centre_y = (F.col("cy") + 0.5) / s
         full = (
-            box_cells.join(boundary, ["FID", "cx", "cy"], "left_anti")
-            .join(bands, ["FID", "cy"])
+            box_cells.join(boundary, ["FID", "part", "cx", "cy"], "left_anti")
+            .join(bands, ["FID", "part", "cy"])
             .filter(point_in_edges(F.col("band_edges"), centre_x, centre_y))
             .select("FID", "cx", "cy", F.lit(None).cast(T.ArrayType(EDGE)).alias("edges"))
         )
         cell_x0 = F.col("cx") / s
-        partial = boundary.join(bands, ["FID", "cy"]).select(
+        partial = boundary.join(bands, ["FID", "part", "cy"]).select(
             "FID",
             "cx",
             "cy",
             F.filter("band_edges", lambda e: F.greatest(e["ax"], e["bx"]) >= cell_x0).alias("edges"),
         )
+        # A cell inside any polygon of a tract is inside the tract and needs no edges.
+        covered = F.count("edges") < F.count("*")
+        per_tract = full.unionByName(partial).groupBy("FID", "cx", "cy").agg(F.when(~covered, F.collect_list("edges")).alias("polygons"))
         attrs = tracts.select("FID", "GEOID10", "Name")
-        cells = full.unionByName(partial).join(F.broadcast(attrs), "FID").persist()
-        stats = cells.agg(F.count("*").alias("rows"), F.sum(F.coalesce(F.size("edges"), F.lit(0))).alias("edges")).first()
+        cells = per_tract.join(F.broadcast(attrs), "FID").persist()
+        stats = cells.agg(F.count("*").alias("rows"), F.sum(F.coalesce(F.size(F.flatten("polygons")), F.lit(0))).alias("edges")).first()
         return cls(cells=cells, scale=scale, rows=int(stats["rows"]), edge_count=int(stats["edges"] or 0))
 
     def candidates(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Points joined to the index rows of their cell (before the exact test)."""
         s = F.lit(self.scale)
         keyed = points.withColumns({"__cx": F.floor(F.col(x) * s), "__cy": F.floor(F.col(y) * s)})
-        cells = self.cells.withColumnsRenamed({"cx": "__cx", "cy": "__cy", "edges": "__edges"})
+        cells = self.cells.withColumnsRenamed({"cx": "__cx", "cy": "__cy", "polygons": "__polygons"})
         if self.approx_bytes <= INDEX_BROADCAST_BYTES:
             cells = F.broadcast(cells)
         return keyed.join(cells, ["__cx", "__cy"])
@@ -211,8 +214,8 @@ class TractIndex:
         Adds FID, GEOID10 and Name. Null coordinates find no cell and drop.
         """
         joined = self.candidates(points, x, y)
-        inside = F.col("__edges").isNull() | point_in_edges(F.col("__edges"), F.col(x), F.col(y))
-        return joined.filter(inside).drop("__cx", "__cy", "__edges")
+        inside = F.col("__polygons").isNull() | F.exists("__polygons", lambda edges: point_in_edges(edges, F.col(x), F.col(y)))
+        return joined.filter(inside).drop("__cx", "__cy", "__polygons")
 
     def release(self) -> None:
         self.cells.unpersist()

@@ -10,6 +10,7 @@ grids only ever run on those small aggregated results.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -188,6 +189,20 @@ def weekday_month_grid(offense_view: DataFrame) -> DataFrame:
     return in_axis_order(grid, axis_order("DAY_OF_WEEK"), axis_order("MONTH"))
 
 
+def offense_heatmap_matrices(view: DataFrame) -> DataFrame:
+    """Weekday by month counts of every offense group: a row per group and weekday, a column per month."""
+    return reshape.wide_grid(view.filter(F.col("OFFENSE_CODE_GROUP").isNotNull()), ["OFFENSE_CODE_GROUP", "DAY_OF_WEEK"], "MONTH", config.MONTHS)
+
+
+def compare_selections(incidents: DataFrame, selections: dict[str, config.Filters]) -> DataFrame:
+    """Rows and share per offense group in each named selection; an incident counts in every selection it passes."""
+    counts = [counts_by(filter_incidents(incidents, filters), "OFFENSE_CODE_GROUP").withColumn("selection", F.lit(name))
+              for name, filters in selections.items()]
+    together = reduce(DataFrame.unionByName, counts)
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("selection"))
+    return together.select("selection", "OFFENSE_CODE_GROUP", "n", share.alias("share"))
+
+
 def weekday_hour_grid(offense_view: DataFrame) -> DataFrame:
     """Counts over observed weekdays x observed hours, absent cells filled with 0."""
     grid = reshape.dense_grid(offense_view, "DAY_OF_WEEK", "TIME_HOUR")

@@ -166,7 +166,8 @@ def daily_count_forecast(incidents: DataFrame, start: dt.date = FORECAST_START,
     # Seasonal ratios of earlier years, all from one aggregate row.
     span = (end - start).days
     exprs, years = [], []
-    for back in range(1, 11):
+    oldest = history.agg(F.min("DATE")).first()[0] or start
+    for back in range(1, start.year - oldest.year + 1):
         try:
             s = start.replace(year=start.year - back)
         except ValueError:

@@ -8,6 +8,9 @@ result allows it.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,8 @@ from incidentlens import config
 from incidentlens.functions import calendar as cal
 from incidentlens.functions.text import clean_text_columns
 from incidentlens.operators.joins import checked_broadcast
+from incidentlens.operators.spatial import TractIndex
+from incidentlens.plans import prepare
 from incidentlens.plans.prepare import clean_lookup, valid_reports
 from incidentlens.sources.tables import REPORT_COLUMNS, REPORT_TEXT_COLUMNS, REPORTS_SCHEMA
 
@@ -283,6 +288,49 @@ def report_delay_stats(reports: DataFrame) -> DataFrame:
     )
 
 
+def preparation_row_accounting(reports: DataFrame, offense_codes: DataFrame, crime_classes: DataFrame, index: TractIndex) -> DataFrame:
+    """Per UTC month of publication, the rows the preparation drops or multiplies at each step.
+
+    incident_rows = raw_rows - no_id + lookup_extra - no_point - outside + boundary_extra.
+    """
+    month = F.trunc(cal.utc_date(F.col("EXTRACT_TS")), "month").alias("extract_month")
+    raw = reports.groupBy(month).agg(F.count("*").alias("raw_rows"))
+    valid = valid_reports(reports).groupBy(month).agg(F.count("*").alias("valid"))
+    clean = prepare.clean_reports(reports, offense_codes, crime_classes, extra_columns=("EXTRACT_TS",))
+    places = clean.groupBy(month, "LAT", "LONG").agg(F.count("*").alias("n"))
+    pointed = F.col("LAT").isNotNull() & F.col("LONG").isNotNull()
+    cleaned = places.groupBy("extract_month").agg(F.sum("n").alias("clean"), F.sum(F.when(pointed, F.col("n"))).alias("pointed"))
+    located = index.locate(places.filter(pointed), x="LONG", y="LAT").groupBy("extract_month", "LAT", "LONG").agg(
+        F.first("n").alias("n"), F.count("*").alias("tracts"))
+    inside = located.groupBy("extract_month").agg(F.sum("n").alias("inside"), F.sum(F.col("n") * F.col("tracts")).alias("incident_rows"))
+    months = reduce(lambda a, b: a.join(b, "extract_month", "left"), [raw, valid, cleaned, inside]).fillna(0)
+    return months.select(
+        "extract_month", "raw_rows", F.expr("raw_rows - valid").alias("no_id"), F.expr("clean - valid").alias("lookup_extra"),
+        F.expr("clean - pointed").alias("no_point"), F.expr("pointed - inside").alias("outside"),
+        F.expr("incident_rows - inside").alias("boundary_extra"), "incident_rows")
+
+
+def nowcast_recent_days(reports: DataFrame, today: dt.date, days: int = 30, base_year: int = 2022) -> DataFrame:
+    """Final counts to expect for the last ``days`` days, from how complete ``base_year`` was at the same age.
+
+    A report offense counts once, with the date and delay of its first delivery up to ``today``.
+    """
+    published = cal.utc_date(F.col("EXTRACT_TS"))
+    dated = valid_reports(reports).withColumn("DATE", cal.occurred_date(F.col("OCCURRED_ON_DATE"))).filter(
+        F.col("DATE").isNotNull() & (published <= F.lit(today)))
+    first = dated.groupBy("INCIDENT_NUMBER", "OFFENSE_CODE").agg(F.min(F.struct("EXTRACT_TS", "DATE")).alias("first")).select("first.*")
+    counts = first.groupBy("DATE", F.datediff(published, "DATE").alias("delay")).agg(F.count("*").alias("n"))
+    ages = F.sequence(F.lit(0), F.lit(days - 1))
+    share = F.sum(F.when(F.col("delay") <= F.col("age"), F.col("n")).otherwise(0)) / F.sum("n")
+    complete = counts.filter(F.year("DATE") == base_year).groupBy("delay").agg(F.sum("n").alias("n")).withColumn(
+        "age", F.explode(ages)).groupBy("age").agg(share.alias("completeness"))
+    known = counts.groupBy("DATE").agg(F.sum("n").alias("known"))
+    calendar = reports.sparkSession.range(1).select(F.explode(ages).alias("age")).withColumn("DATE", F.date_sub(F.lit(today), F.col("age")))
+    return calendar.join(known, "DATE", "left").join(complete, "age", "left").select(
+        "DATE", "age", F.coalesce("known", F.lit(0)).alias("known"), "completeness",
+        F.when(F.col("completeness") > 0, F.coalesce("known", F.lit(0)) / F.nullif("completeness", F.lit(0.0))).alias("estimate"))
+
+
 def approx_delay_quantiles(reports: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of delay per occurrence year from mergeable sketches.
 

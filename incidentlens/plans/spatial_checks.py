@@ -49,6 +49,26 @@ def multi_tract_reports(reports: DataFrame, index: TractIndex) -> DataFrame:
     )
 
 
+def suggest_missing_locations(reports: DataFrame, index: TractIndex) -> DataFrame:
+    """For each report without coordinates, the tract most reports on the same street and area lie in.
+
+    ``reports`` are valid, trimmed rows. Each incident number votes once per
+    tract; ties go to the smallest GEOID10. Zero coordinates count as missing.
+    """
+    def place(name: str) -> F.Column:
+        return F.lower(F.regexp_replace(name, " +", " "))
+
+    keyed = reports.withColumns({"_street": place("STREET"), "_area": place("REPORTING_AREA")})
+    missing = F.col("Lat").isNull() | F.col("Long").isNull() | ((F.col("Lat") == 0) & (F.col("Long") == 0))
+    known = keyed.filter(~missing & F.col("_street").isNotNull() & F.col("_area").isNotNull())
+    votes = index.locate(known.select("INCIDENT_NUMBER", "Lat", "Long", "_street", "_area"), x="Long", y="Lat").groupBy(
+        "_street", "_area", "GEOID10").agg(F.count_distinct("INCIDENT_NUMBER").alias("n"))
+    best = votes.groupBy("_street", "_area").agg(F.min(F.struct((-F.col("n")).alias("rank"), "GEOID10", "n")).alias("best"), F.sum("n").alias("all"))
+    return keyed.filter(missing).join(best, ["_street", "_area"], "left").select(
+        "INCIDENT_NUMBER", "OFFENSE_CODE", "STREET", "REPORTING_AREA", "best.GEOID10",
+        F.coalesce("best.n", F.lit(0)).alias("votes"), (F.col("best.n") / F.col("all")).alias("share"))
+
+
 def _segment_distance(px, py, ax, ay, bx, by):
     dx, dy = bx - ax, by - ay
     len2 = dx * dx + dy * dy

@@ -103,6 +103,20 @@ def test_point_in_polygon_with_hole_island_and_shared_edge(spark):
         ]), scale
 
 
+def test_overlapping_polygons_and_an_island_in_a_hole(spark):
+    overlapping = [[_square(0.0, 0.0, 4.0, 4.0)], [_square(2.0, 2.0, 6.0, 6.0)]]
+    lake = [[_square(10.0, 0.0, 16.0, 6.0), _square(11.0, 1.0, 15.0, 5.0)], [_square(12.0, 2.0, 14.0, 4.0)]]
+    tracts = spark.createDataFrame(
+        [(1, "A", "a", overlapping), (2, "B", "b", lake)],
+        "FID bigint, GEOID10 string, Name string, geometry array<array<array<struct<x:double,y:double>>>>",
+    )
+    inside = [(3.0, 3.0), (1.0, 1.0), (5.0, 5.0), (2.0, 2.0), (10.5, 3.0), (13.0, 3.0)]
+    points = spark.createDataFrame([*inside, (5.0, 1.0), (11.5, 3.0)], "x double, y double")
+    for scale in (0.25, 1.0, 8.0):
+        got = [(r["x"], r["y"]) for r in TractIndex.build(tracts, scale=scale).locate(points, "x", "y").collect()]
+        assert sorted(got) == sorted(inside), scale
+
+
 def test_centred_row_mean(spark):
     days = [dt.date(2020, 1, 1) + dt.timedelta(days=2 * i) for i in range(16)]
     df = spark.createDataFrame([(d, i + 1) for i, d in enumerate(days)], "DATE date, n bigint")

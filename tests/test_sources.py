@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from incidentlens import config, jobs
 from incidentlens.functions.geometry import make_point, points_to_xy
 from incidentlens.operators.reshape import dense_grid, wide_grid
-from incidentlens.sources import csv_export
+from incidentlens.sources import csv_export, layers
 from incidentlens.sources.csv_reports import read_reports_csv
 
 from .helpers import spark_rows
@@ -38,6 +39,20 @@ def test_report_csv_cells_and_header(spark):
     assert all(r["DISTRICT"] is None for r in rows)
 
 
+def test_deleted_attribute_records_keep_their_place():
+    header = struct.pack("<4xIHH20x", 3, 65, 6) + struct.pack("<11sc4xB15x", b"Name", b"C", 5) + b"\r"
+    assert [r and r["Name"] for r in layers.read_dbf(header + b" one  " + b"*two  " + b" three")] == ["one", None, "three"]
+
+
+def test_holes_join_the_shell_around_them_in_any_order():
+    def square(a, b, clockwise):
+        xs, ys = [a, a, b, b, a], [a, b, b, a, a]
+        return (xs, ys) if clockwise else (xs[::-1], ys[::-1])
+
+    far, outer, hole, island = square(20, 30, True), square(0, 10, True), square(2, 8, False), square(4, 6, True)
+    assert layers.nest_rings([hole, outer, far, island]) == [[outer, hole], [far], [island]]
+
+
 def test_csv_export_round_trip_keeps_ids_as_text(spark, sf001):
     folder = tempfile.mkdtemp(prefix="csv-export-")
     incidents = jobs.incidents(spark, sf001)

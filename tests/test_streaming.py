@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from incidentlens import jobs
 from incidentlens.plans import prepare, quality
-from incidentlens.sources.tables import Tables
+from incidentlens.sources.tables import REPORTS_SCHEMA, Tables
 from incidentlens.streaming import pipelines
 
 from .helpers import spark_rows
@@ -59,3 +60,33 @@ def test_merge_stream_equals_batch_current_state(spark, sf001):
     again = pipelines.run_merge_extracts(spark, f"{feed}/extract=*", f"{out}/state", f"{out}/ckpt", block=500,
                                          max_files_per_trigger=3)
     assert spark_rows(again) == spark_rows(got)
+
+
+def test_alerts_come_once_when_hours_close_despite_a_future_date(spark, sf001):
+    t = Tables(spark, sf001)
+    index = jobs.tract_index(spark, sf001)
+    x, y = next((r["Long"], r["Lat"]) for r in index.locate(t.reports(), "Long", "Lat").limit(1).collect())
+    base = tempfile.mkdtemp(prefix="alerts-")
+    # Made-up reports: (occurred, published); the first extract holds a shooting dated 2033.
+    extracts = [
+        [("01/03/2020 22:10", "2020-03-02"), ("05/06/2033 10:00", "2020-03-02"), ("05/06/2033 10:30", "2020-03-02")],
+        [("01/03/2020 22:40", "2020-03-03"), ("03/03/2020 08:00", "2020-03-03")],
+        [("03/03/2020 08:20", "2020-03-05"), ("01/03/2020 22:50", "2020-03-05")],
+    ]
+
+    def deliver(i):
+        rows = [{"INCIDENT_NUMBER": f"I{i}{k}", "OFFENSE_CODE": 1, "OFFENSE_DESCRIPTION": "A", "SHOOTING": "Y", "OCCURRED_ON_DATE": at,
+                 "Lat": y, "Long": x, "EXTRACT_TS": datetime.fromisoformat(f"{day}T06:00:00+00:00")} for k, (at, day) in enumerate(extracts[i])]
+        full = [tuple(row.get(c) for c in REPORTS_SCHEMA.fieldNames()) for row in rows]
+        spark.createDataFrame(full, REPORTS_SCHEMA).coalesce(1).write.parquet(f"{base}/feed/extract={i}")
+
+    args = (f"{base}/feed/extract=*", t.offense_codes(), t.crime_classes(), index, f"{base}/out", f"{base}/ckpt", 1)
+    emitted = []
+    for i in range(3):  # the job stops after each extract and starts again
+        deliver(i)
+        pipelines.start_shooting_alerts(spark, *args).awaitTermination()
+        emitted.append(sorted((r["window_start"].isoformat(), r["shootings"]) for r in pipelines.read_shooting_alerts(spark, f"{base}/out").collect()))
+    first = ("2020-03-01T22:00:00", 2)
+    assert emitted == [[], [], [first]]
+    final = pipelines.run_shooting_alerts(spark, *args).collect()
+    assert sorted((r["window_start"].isoformat(), r["shootings"]) for r in final) == [first, ("2020-03-03T08:00:00", 2), ("2033-06-05T10:00:00", 2)]
