@@ -39,6 +39,21 @@ def test_report_csv_cells_and_header(spark):
     assert all(r["DISTRICT"] is None for r in rows)
 
 
+def test_csv_files_with_their_own_column_orders(spark):
+    folder = tempfile.mkdtemp(prefix="csv orders+")
+    # Made-up rows: swapped columns, a line break and quotes inside text, and a file with a header only.
+    files = {
+        "a.csv": 'INCIDENT_NUMBER,STREET,DISTRICT\nI1,"MAIN\nST ""N""",K1\n',
+        "b.csv": "DISTRICT,INCIDENT_NUMBER,NOTE,STREET\nR11,I2,x,ELM ST\n",
+        "c.csv": "STREET,DISTRICT,INCIDENT_NUMBER\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = read_reports_csv(spark, folder).select("INCIDENT_NUMBER", "DISTRICT", "STREET").collect()
+    assert sorted(map(tuple, rows)) == [("I1", "K1", 'MAIN\nST "N"'), ("I2", "R11", "ELM ST")]
+
+
 def test_deleted_attribute_records_keep_their_place():
     header = struct.pack("<4xIHH20x", 3, 65, 6) + struct.pack("<11sc4xB15x", b"Name", b"C", 5) + b"\r"
     assert [r and r["Name"] for r in layers.read_dbf(header + b" one  " + b"*two  " + b" three")] == ["one", None, "three"]
