@@ -199,14 +199,14 @@ class TractIndex:
         stats = cells.agg(F.count("*").alias("rows"), F.sum(F.coalesce(F.size(F.flatten("polygons")), F.lit(0))).alias("edges")).first()
         return cls(cells=cells, scale=scale, rows=int(stats["rows"]), edge_count=int(stats["edges"] or 0))
 
-    def candidates(self, points: DataFrame, x: str, y: str) -> DataFrame:
+    def candidates(self, points: DataFrame, x: str, y: str, how: str = "inner") -> DataFrame:
         """Points joined to the index rows of their cell (before the exact test)."""
         s = F.lit(self.scale)
         keyed = points.withColumns({"__cx": F.floor(F.col(x) * s), "__cy": F.floor(F.col(y) * s)})
         cells = self.cells.withColumnsRenamed({"cx": "__cx", "cy": "__cy", "polygons": "__polygons"})
         if self.approx_bytes <= INDEX_BROADCAST_BYTES:
             cells = F.broadcast(cells)
-        return keyed.join(cells, ["__cx", "__cy"])
+        return keyed.join(cells, ["__cx", "__cy"], how)
 
     def locate(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Inner join of points to every tract containing or touching them.
@@ -217,5 +217,14 @@ class TractIndex:
         inside = F.col("__polygons").isNull() | F.exists("__polygons", lambda edges: point_in_edges(edges, F.col(x), F.col(y)))
         return joined.filter(inside).drop("__cx", "__cy", "__polygons")
 
+    def outside(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """Rows of ``points``, which are distinct in ``x`` and ``y``, that no tract contains or touches."""
+        inside = F.col("FID").isNotNull() & (
+            F.col("__polygons").isNull() | F.exists("__polygons", lambda edges: point_in_edges(edges, F.col(x), F.col(y))))
+        others = [c for c in points.columns if c not in (x, y)]
+        found = self.candidates(points, x, y, "left").groupBy(x, y).agg(
+            F.bool_or(inside).alias("__inside"), *(F.first(c).alias(c) for c in others))
+        return found.filter("not __inside").select(*points.columns)
+
     def release(self) -> None:
         self.cells.unpersist()

@@ -29,9 +29,7 @@ def report_locations(reports: DataFrame) -> DataFrame:
 
 def unlocated_reports(reports: DataFrame, index: TractIndex) -> DataFrame:
     """Report locations that lie in no tract (0/0 and points in holes included)."""
-    places = report_locations(reports)
-    inside = index.locate(places.select("Lat", "Long"), x="Long", y="Lat").select("Lat", "Long").distinct()
-    return places.join(inside, ["Lat", "Long"], "left_anti").select("Lat", "Long", "report_rows")
+    return index.outside(report_locations(reports), x="Long", y="Lat")
 
 
 def multi_tract_reports(reports: DataFrame, index: TractIndex) -> DataFrame:
