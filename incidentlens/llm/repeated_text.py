@@ -5,8 +5,8 @@ earlier. Such strings are looked up in suffix arrays, but only over text that
 can repeat: each window belongs to the least of the hashed grams inside it, its
 anchor, so equal windows share an anchor and most anchors occur once. Runs of
 windows that repeat as a whole are reduced to their first occurrence. Different
-runs around one anchor meet in a suffix array, which finds the windows they
-have in common. Where an anchor has too many different runs for one array,
+runs around one anchor, cut down to windows that may repeat among them, meet in
+a suffix array, which finds those they have in common. Where an anchor has too many different runs for one array,
 their windows become anchors themselves and spread over all tasks.
 """
 
@@ -26,7 +26,7 @@ from incidentlens.session import ship_package, stored
 
 WINDOW = 100  # bytes a repeated string has at least
 GRAM = 32  # bytes of the anchors inside a window
-ARRAY_RUNS = 4000  # different runs of one anchor that one suffix array takes
+ARRAY_RUNS = 1000  # different runs of one anchor that one suffix array takes
 ARRAY_BYTES = 1 << 16  # bytes after which an array takes no further anchor
 CHUNK = 1 << 18  # window starts looked at together
 PARTITION_BYTES = 1 << 40  # room for the corpus positions of one partition
@@ -70,6 +70,13 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW, gra
         yield starts + begin, count, grams[at[starts]], text
 
 
+def hash_windows(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """A 64-bit hash of the ``window`` bytes from each start."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(all_codes()[data] * powers(len(data)), out=sums[1:])
+    return mix((sums[starts + window] - sums[starts]) * powers(len(data) + 1, pow(BASE, -1, 1 << 64))[starts])
+
+
 def earlier_windows(passages: list[bytes], places: np.ndarray, window: int = WINDOW) -> list[np.ndarray]:
     """For each passage the offsets of windows that some passage holds at an earlier place.
 
@@ -93,6 +100,22 @@ def earlier_windows(passages: list[bytes], places: np.ndarray, window: int = WIN
     return np.split(offset[later], np.searchsorted(owner[later], np.arange(1, len(passages))))
 
 
+def common_parts(passages: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passage, start and end of all parts whose windows each share their hash with another window."""
+    data = np.frombuffer(b"".join(passages), np.uint8)
+    sizes = np.array([len(passage) for passage in passages])
+    owner = np.repeat(np.arange(len(passages)), sizes - window + 1)
+    offset = np.arange(len(owner)) - (np.cumsum(sizes - window + 1) - (sizes - window + 1))[owner]
+    at = offset + (np.cumsum(sizes) - sizes)[owner]
+    _, kind, count = np.unique(hash_windows(data, at, window), return_inverse=True, return_counts=True)
+    common = np.flatnonzero(count[kind] > 1)
+    fresh = np.diff(common, prepend=-2) != 1
+    fresh |= np.diff(owner[common], prepend=-1) != 0
+    first = np.flatnonzero(fresh)
+    last = np.append(first[1:], len(common))[: len(first)] - 1
+    return owner[common[first]], offset[common[first]], offset[common[last]] + window
+
+
 def _placed(docs: DataFrame, text: str, key: str) -> DataFrame:
     """Stored (key, base, text) in the order of keys; ``base`` is the corpus position of a text's first byte."""
 
@@ -128,12 +151,15 @@ def _shared_windows(passages: DataFrame, window: int) -> DataFrame:
     """Windows (base, at, count) of passages (anchor, base, at, text) that another one of the same anchor holds earlier."""
 
     def search(held: list[tuple]) -> pa.RecordBatch:
-        found = earlier_windows([row[3] for row in held], np.array([row[1] + row[2] for row in held]), window)
+        owner, starts, ends = (part.tolist() for part in common_parts([row[3] for row in held], window))
         base, at, count = [], [], []
-        for row, offsets in zip(held, found, strict=True):
+        parts = [held[i][3][start:end] for i, start, end in zip(owner, starts, ends, strict=True)]
+        places = np.array([held[i][1] + held[i][2] + start for i, start in zip(owner, starts, strict=True)], np.int64)
+        found = earlier_windows(parts, places, window) if parts else []
+        for i, start, offsets in zip(owner, starts, found, strict=True):
             for run in np.split(offsets, np.flatnonzero(np.diff(offsets) != 1) + 1) if len(offsets) else []:
-                base.append(row[1])
-                at.append(row[2] + int(run[0]))
+                base.append(held[i][1])
+                at.append(held[i][2] + start + int(run[0]))
                 count.append(len(run))
         return pa.RecordBatch.from_arrays([pa.array(base, pa.int64()), pa.array(at, pa.int32()), pa.array(count, pa.int32())], names=["base", "at", "count"])
 
@@ -156,7 +182,7 @@ def _shared_windows(passages: DataFrame, window: int) -> DataFrame:
 
 def _repeats(texts: DataFrame, passages: DataFrame, window: int, gram: int, array_runs: int) -> DataFrame:
     """Runs of windows (base, at, count) of the passages that also start earlier."""
-    runs = stored(_runs(passages, window, gram), "anchor-runs")
+    runs = _runs(passages, window, gram)  # found twice, which costs less than to store them
     again = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
     again = stored(runs.join(again, "anchor"), "repeated-anchors")
     first = again.groupBy("anchor", "content").agg(F.min(F.col("base") + F.col("at")).alias("first"))
