@@ -194,8 +194,9 @@ def _repeats(texts: DataFrame, passages: DataFrame, window: int, gram: int, arra
     copies = marked.filter("copy").select("base", "at", "count")
 
     wanted = marked.filter("not copy").join(mixed, "anchor").groupBy("base").agg(F.collect_list(F.struct("anchor", "kinds", "at", "count")).alias("runs"))
-    cut = texts.join(wanted, "base").select("base", "text", F.explode("runs").alias("run")).select(
-        "base", "run.anchor", "run.kinds", "run.at", F.expr(f"substring(text, run.at + 1, run.count + {window - 1})").alias("text"))
+    # Each run's text is cut before the runs become rows, which would repeat the whole text otherwise.
+    passage = f"transform(runs, run -> struct(run.anchor, run.kinds, run.at, substring(text, run.at + 1, run.count + {window - 1}) AS text))"
+    cut = texts.join(wanted, "base").select("base", F.explode(F.expr(passage)).alias("run")).select("base", "run.*")
     cut = stored(cut, "differing-runs")
     found = copies.unionAll(_shared_windows(cut.filter(F.col("kinds") <= array_runs), window))
     many = cut.filter(F.col("kinds") > array_runs)
