@@ -24,8 +24,12 @@ DAY_FIRST = r"(?<![\w/])(?:0[1-9]|[12]\d|3[01])/(?:0[1-9]|1[0-2])/(?:19|20)\d\d(
 ADDRESS = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PERSONAL = "|".join((EMAIL, CREDENTIAL, DATE, DAY_FIRST, ADDRESS, PHONE, SOCIAL, CARD))
+PERSONAL = "|".join((EMAIL, CREDENTIAL, DATE, DAY_FIRST, ADDRESS, PHONE, SOCIAL))
+
+# Matches of CARD are empty, so that one can start at every number of a row; group 1 is the card number. Rows of years are none.
+LAYOUT = r"\d{13,19}|(?!19|20)\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}(?:\2\d{3}(?!\w))?|\d{6}\2\d{4,5})"
+CARD = rf"(?:(?<![\w-])|(?<=(?<![\w-])\d{{1,4}}-))(?=({LAYOUT})(?!\w|-(?!\d{{1,4}}(?!\w))))"
+SPACED_CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 
 
 def _number(digest: Column) -> Column:
@@ -70,6 +74,28 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
+def _any_of(numbers: Column) -> Column:
+    """A pattern for these card numbers; the first that fits wins."""
+    return F.concat(F.lit(r"(?<!\w)(?:"), F.array_join(numbers, "|"), F.lit(r")(?!\w)"))
+
+
+def card_numbers(text: Column) -> Column:
+    """The card numbers in ``text`` with a right check digit, whatever numbers stand beside them.
+
+    Numbers in other groups than those of ``LAYOUT`` are looked for in what is left between the others.
+    """
+    def valid(card: Column) -> Column:
+        return luhn_sum(F.regexp_replace(card, r"\D", "")) % 10 == 0
+
+    def add_spaced(_: Column, known: Column) -> Column:
+        rest = F.when(F.size(known) > 0, F.regexp_replace(text, _any_of(known), F.lit("|"))).otherwise(text)
+        return F.array_distinct(F.concat(known, F.filter(F.regexp_extract_all(rest, F.lit(SPACED_CARD), F.lit(0)), valid)))
+
+    found = F.regexp_extract_all(text, F.lit(CARD), F.lit(1))
+    short = F.transform(found, lambda x: F.substr(x, F.lit(1), F.lit(19)))  # three digits after four groups of four may be a security code
+    return F.aggregate(F.array(F.filter(F.concat(short, found), valid)), F.array().cast("array<string>"), add_spaced)
+
+
 def _lay_out(digits: Column, like: Column) -> Column:
     """Put ``digits`` where ``like`` has digits and keep its other characters."""
     def put(state: Column, c: Column) -> Column:
@@ -80,7 +106,7 @@ def _lay_out(digits: Column, like: Column) -> Column:
 
 
 def pseudonym(value: Column, key: Column) -> Column:
-    """The pseudonym of a string that ``PERSONAL`` matched; a number or date that is not valid stays as it is."""
+    """The pseudonym of a card number or a string that ``PERSONAL`` matched; a number or date that is not valid stays as it is."""
     def whole(pattern: str) -> Column:
         return F.regexp_like(value, F.lit(rf"\A(?:{pattern})\z"))
 
@@ -122,11 +148,13 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     look like a card number or a date. Null texts stay null.
     """
     secret = F.lit(key)
-    found = docs.withColumn("_found", F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))
+    found = docs.withColumn("_cards", card_numbers(F.col(text)))
+    found = found.withColumn("_personal", F.when(F.size("_cards") > 0, F.concat(_any_of(F.col("_cards")), F.lit(f"|{PERSONAL}"))).otherwise(F.lit(PERSONAL)))
+    found = found.withColumn("_found", F.regexp_extract_all(text, F.col("_personal"), F.lit(0)))
     found = found.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda x: pseudonym(x, secret))))
-    between = F.split(F.col(text), PERSONAL, -1)
+    between = F.split(F.col(text), F.col("_personal"), -1)
     joined = F.array_join(F.flatten(F.zip_with(between, F.concat("_new", F.array(F.lit(""))), lambda a, b: F.array(a, b))), "")
     changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
     many = F.col("_new").isNotNull()
     return found.withColumn(text, F.when(many, joined).otherwise(F.col(text))).withColumn(
-        "n_replaced", F.when(many, changed).otherwise(0)).drop("_found", "_new")
+        "n_replaced", F.when(many, changed).otherwise(0)).drop("_cards", "_personal", "_found", "_new")

@@ -203,6 +203,26 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new[3] is None and new[4] == "clean 12"
 
 
+@pytest.mark.parametrize("card", ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "6212 3456 7890 1234 569", "41111111 11111111"])
+def test_card_numbers_beside_other_numbers(spark, card):
+    # Made-up texts around card numbers that are published for tests or made up.
+    around = ["{}", "{} 12/27", "{} 123", "2 {}", "2024 {}", "12 {} 12/27 123", "{} 2027-13-01", "{} {}", "{}-123", "2-{}"]
+    if card == "41111111 11111111":  # groups of no known layout are found on their own and between other card numbers
+        around = ["{}", "4111111111111112, {}"]
+    docs = spark.createDataFrame([(i, t.replace("{}", card)) for i, t in enumerate(around)], "i int, text string")
+    new = {r["i"]: r for r in pseudonyms.pseudonymise(docs, "k").collect()}
+    own = new[0]["text"]
+    assert own != card and re.sub(r"\d", "0", own) == re.sub(r"\d", "0", card)
+    assert {i: r["text"] for i, r in new.items()} == {i: t.replace("{}", own) for i, t in enumerate(around)}
+    assert all(new[i]["n_replaced"] == t.count("{}") for i, t in enumerate(around))
+
+
+def test_numbers_that_are_no_cards_stay(spark):
+    texts = ["4111111111111112 12/27", "4111 1111 1111 1112 123", "12 4111-1111-1111-1112"]  # made up, with wrong check digits
+    new = pseudonyms.pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string"), "k").collect()
+    assert [(r["text"], r["n_replaced"]) for r in new] == [(t, 0) for t in texts]
+
+
 def test_digits_are_permuted(spark):
     found = spark.range(1000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), F.lit("k")).alias("x")).distinct()
     assert found.count() == 1000 and found.filter("length(x) != 3").isEmpty()
