@@ -6,7 +6,8 @@ cost nothing. A bucket is not expanded into all its pairs: its members are
 compared with a leader, on their full n-gram sets, and those that it links
 form one class. What may still link to another class goes on with more
 leaders, until every pair of a bucket is compared, in one class already, or
-ruled out because Jaccard distance obeys the triangle inequality.
+ruled out because Jaccard distance obeys the triangle inequality. Links are
+counted afterwards, between all texts of a class.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ NGRAM = 5
 THRESHOLD = 0.8
 RECALL = 0.995  # chance that a pair just at the threshold shares a band
 BAND_ROWS = 8
+BLOCK = 128  # n-gram sets compared at once
+MOST_BLOCKS = 32  # parts of a large class, and so copies of each of its n-gram sets
 
 
 def band_count(threshold: float = THRESHOLD, recall: float = RECALL, rows: int = BAND_ROWS) -> int:
@@ -109,15 +112,63 @@ def similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", (both / (F.size("own") + F.size("other") - both)).alias("similarity"))
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray], width: int = 1 << 14) -> np.ndarray:
+    """How many values each set of ``left`` has in common with each set of ``right``."""
+    row = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in (*left, *right)])
+    _, column, times = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
+    several = times > 1
+    row, column = row[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    found = np.zeros((len(left), len(right)))
+    for start in range(0, int(several.sum()), width):
+        part = slice(*np.searchsorted(column, (start, start + width)))
+        has = np.zeros((len(left) + len(right), min(width, column[-1] + 1 - start)), np.float32)
+        has[row[part], column[part] - start] = 1
+        found += has[:len(left)] @ has[len(left):].T
+    return found
+
+
+def link_counts(labels: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``vertex`` and ``count``: how many other sets of its class have a similarity of at least ``threshold`` with it.
+
+    The sets of a class are dealt into parts, and two parts at a time are
+    compared inside a task, so that no pair becomes a row.
+    """
+    def compare(table: pa.Table) -> pa.Table:
+        part, size = table.column("part").to_numpy(), table.column("grams").combine_chunks().value_lengths().to_numpy()
+        grams = np.split(table.column("grams").combine_chunks().flatten().to_numpy(), np.cumsum(size)[:-1])
+        count = np.zeros(len(part), np.int64)
+        one = part.min() == part.max()
+        low, high = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+        if one and table.column("high")[0].as_py() != table.column("low")[0].as_py():
+            low = low[:0]  # the other part is empty
+        for i in range(0, len(low), BLOCK):
+            for j in range(i if one else 0, len(high), BLOCK):
+                a, b = low[i: i + BLOCK], high[j: j + BLOCK]
+                both = common_counts([grams[k] for k in a], [grams[k] for k in b])
+                linked = (both / (size[a][:, None] + size[b] - both) >= threshold) & (a[:, None] != b)
+                count[a] += linked.sum(axis=1)
+                if not one or i != j:
+                    count[b] += linked.sum(axis=0)
+        return pa.table({"vertex": table.column("vertex"), "count": count})
+
+    parts = labels.groupBy("label").agg(F.least(F.ceil(F.count("*") / BLOCK), F.lit(MOST_BLOCKS)).cast("int").alias("parts"))
+    dealt = labels.join(parts, "label").select("label", "vertex", F.pmod(F.xxhash64("vertex"), "parts").cast("int").alias("part"), F.explode(
+        F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).join(sets, "vertex")
+    pairs = dealt.select("label", "vertex", "grams", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return pairs.groupBy("label", "low", "high").applyInArrow(compare, "vertex long, count long").groupBy("vertex").agg(F.sum("count").alias("count"))
+
+
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = THRESHOLD,
-                           n: int = NGRAM, recall: float = RECALL) -> DataFrame:
+                           n: int = NGRAM, recall: float = RECALL, count_links: bool = True) -> DataFrame:
     """One row per row of ``docs``: its class of texts linked by similarities of at least ``threshold``.
 
     Returns ``key``, ``class_id`` (smallest key of the class), ``class_size``,
-    ``n_links`` (other n-gram sets found similar to the text's own; in a large
-    class most members are compared with its leaders only) and ``kept``, true
-    for one row of each class. Texts without words, null ones included, are
-    classes of their own. Null keys sort last. Other columns are ignored.
+    ``n_links`` (other n-gram sets of the class that are similar to the text's
+    own; null unless ``count_links``) and ``kept``, true for one row of each
+    class. Texts without words, null ones included, are classes of their own.
+    Null keys sort last. Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -159,15 +210,17 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
         rest = left.join(several, "bucket", "left_semi")
         lead *= 4
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("vertex")).groupBy("vertex").count()
-    placed = signed.select("key", "row", "vertex").join(labels, "vertex", "left").join(degree, "vertex", "left").withColumn(
-        "class", F.coalesce("label", "vertex"))
+    placed = signed.select("key", "row", "vertex").join(labels, "vertex", "left").withColumn("class", F.coalesce("label", "vertex"))
+    if count_links:
+        placed = placed.join(stored(link_counts(labels, sets, threshold), "link-counts"), "vertex", "left").withColumn("count", F.coalesce("count", F.lit(0)))
+    else:
+        placed = placed.withColumn("count", F.lit(None).cast("long"))
     first = F.min(F.struct(F.col("key").isNull(), F.col("key"), F.col("row"))).alias("first")
     classes = placed.filter("class is not null").groupBy("class").agg(first, F.count("*").alias("size"))
     alone = F.col("size").isNull()
     return placed.join(classes, "class", "left").select(
         F.col("key").alias(key), F.when(alone, F.col("key")).otherwise(F.col("first.key")).alias("class_id"),
-        F.coalesce("size", F.lit(1)).alias("class_size"), F.coalesce("count", F.lit(0)).alias("n_links"),
+        F.coalesce("size", F.lit(1)).alias("class_size"), F.col("count").alias("n_links"),
         (alone | (F.col("row") == F.col("first.row"))).alias("kept"))
 
 
@@ -192,5 +245,5 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
 
     Rows that repeat the key of the document that stays all stay.
     """
-    gone = near_duplicate_classes(docs, text, key, threshold).filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max("kept").alias("kept"))
+    gone = near_duplicate_classes(docs, text, key, threshold, count_links=False).filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max("kept").alias("kept"))
     return docs.join(gone.filter("not kept"), docs[key] == F.col("_key"), "left_anti")

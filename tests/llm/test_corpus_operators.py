@@ -155,6 +155,21 @@ def test_near_duplicate_classes_equal_brute_force(spark, texts):
     rows = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
     assert {r["doc_id"]: r["class_id"] for r in rows} == dict(enumerate(label))
     assert all(r["kept"] == (r["doc_id"] == r["class_id"]) for r in rows)
+    others = {frozenset(s) for s in sets if s}
+    assert {r["doc_id"]: r["n_links"] for r in rows} == {i: sum(a != b and len(a & b) >= 0.8 * len(a | b) for b in others) for i, a in enumerate(sets)}
+
+
+@pytest.mark.parametrize("most", [2, 32])
+def test_links_of_a_large_class_equal_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "MOST_BLOCKS", most)
+    random = np.random.default_rng(5)
+    sets = [np.setdiff1d(np.arange(60), random.integers(0, 60, i % 9)).astype(np.int32) for i in range(80)]
+    rows = spark.createDataFrame([(i, i % 3 == 0, s.tolist()) for i, s in enumerate(sets)], "vertex long, label boolean, grams array<int>")
+    found = near_duplicates.link_counts(rows.select("vertex", F.col("label").cast("long")), rows.select("vertex", "grams"), 0.9).collect()
+    assert {r["vertex"]: r["count"] for r in found} == {
+        i: sum(i != j and (i % 3 == 0) == (j % 3 == 0) and len(np.intersect1d(a, b)) >= 0.9 * len(np.union1d(a, b)) for j, b in enumerate(sets))
+        for i, a in enumerate(sets)}
 
 
 def test_languages_of_held_out_texts(spark):
