@@ -1,6 +1,6 @@
 """Ready-made corpus jobs over a data folder: each takes (spark, data_dir) and returns a DataFrame.
 
-``data_dir`` holds ``documents``, ``benchmark``, ``labels`` and
+``data_dir`` holds ``documents``, ``benchmark``, ``labels``, ``pages`` and
 ``conversations`` as Parquet. Tokenizer files lie in the folder that the
 environment variable TOKENIZER_DIR names, unless ``tokenizer_dir`` is given.
 """
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.llm import decontaminate, exact_dedup, language, packing, pseudonyms, quality, repeated_text, token_counts
+from incidentlens.llm import decontaminate, exact_dedup, language, main_text, packing, pseudonyms, quality, repeated_text, token_counts
 from incidentlens.llm import near_duplicates as near_duplicate_join
 
 TOKEN_LIMIT = 512
@@ -69,6 +69,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs.drop("lang"), model).drop("text")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page, without menus, adverts, comments and the like."""
+    return main_text.extract(table(spark, data_dir, "pages"))
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Documents with personal data replaced by keyed pseudonyms; PSEUDONYM_KEY holds the key."""
     secret = key or os.environ.get("PSEUDONYM_KEY", "no secret: set PSEUDONYM_KEY")
