@@ -20,7 +20,7 @@ from incidentlens import config, session
 from incidentlens.functions import calendar as cal
 from incidentlens.operators import sessions
 from incidentlens.operators.spatial import TractIndex
-from incidentlens.plans import areas, dashboard, models, prepare, quality, refresh, spatial_checks, trends
+from incidentlens.plans import areas, dashboard, detail_table, models, prepare, quality, refresh, spatial_checks, trends
 from incidentlens.sources import csv_export
 from incidentlens.sources.tables import SOURCE_FILE, SOURCE_ROW, Tables
 
@@ -34,6 +34,10 @@ SELECTIONS = {
     "calls": config.Filters(("Part Three", "Other"), None, dt.date(2020, 3, 15), dt.date(2020, 6, 14)),
 }
 
+SEARCH = "theft central ave"
+PAGE = (500, 25)  # rows to skip and rows to show
+
+_COPIES: set[str] = set()
 _INDEXES: dict[tuple[str, str], TractIndex] = {}
 
 
@@ -222,6 +226,26 @@ def incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.incident_table(view(spark, data_dir))
 
 
+def detail_copy(spark: SparkSession, data_dir: str, *sort_by: str) -> str:
+    """Folder of the detail table in one order, written once per application and state of the source files."""
+    stamp = session.input_stamp(spark, *(f"{data_dir}/{name}.parquet" for name in SOURCES))
+    path = session.stable_dir(spark, "detail-table", spark.sparkContext.applicationId, stamp, *sort_by)
+    if path not in _COPIES:
+        detail_table.write_copy(incident_table(spark, data_dir), path, list(sort_by))
+        _COPIES.add(path)
+    return path
+
+
+def incident_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the detail table that match a search, from the files that its word index names."""
+    return detail_table.search(spark, detail_copy(spark, data_dir, "NEIGHBOURHOOD", "STREET"), SEARCH)
+
+
+def incident_table_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A page of the detail table, newest incidents first, from the one or two files that hold it."""
+    return detail_table.read_page(spark, detail_copy(spark, data_dir, "-DATE", "-TIME"), *PAGE)
+
+
 def offense_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.offense_options(view(spark, data_dir, with_position=True))
 

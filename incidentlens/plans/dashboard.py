@@ -219,21 +219,9 @@ def incident_table(view: DataFrame, search: str | None = None, sort_by: list[str
     """
     table = view.select([F.col(src).alias(dst) for src, dst in INCIDENT_TABLE_COLUMNS.items()])
     if search:
-        for term in search.lower().split():
-            table = table.filter(
-                F.exists(
-                    F.array(*[F.lower(F.col(f"`{c}`").cast("string")) for c in table.columns]),
-                    lambda v: F.coalesce(v.contains(term), F.lit(False)),
-                )
-            )
+        table = table.filter(matches_search(table, search))
     if sort_by:
-        order = []
-        for key in sort_by:
-            desc = key.startswith("-")
-            c = F.col(f"`{key.lstrip('-')}`")
-            order.append(c.desc_nulls_last() if desc else c.asc_nulls_last())
-        order += [F.col(f"`{c}`").asc_nulls_last() for c in table.columns]
-        table = table.orderBy(*order)
+        table = table.orderBy(*row_order(table, sort_by))
         if offset:
             table = table.offset(offset)
         if page_size:
@@ -241,6 +229,27 @@ def incident_table(view: DataFrame, search: str | None = None, sort_by: list[str
     return table
 
 
+def lower_cells(table: DataFrame) -> list[F.Column]:
+    """Every column as lower-case text."""
+    return [F.lower(F.col(f"`{c}`").cast("string")) for c in table.columns]
+
+
+def matches_search(table: DataFrame, search: str) -> F.Column:
+    """True for rows where every blank-separated term occurs, ignoring case, in some column."""
+    cells = F.array(*lower_cells(table))
+
+    def anywhere(term: str) -> F.Column:
+        return F.exists(cells, lambda cell: F.coalesce(cell.contains(term), F.lit(False)))
+
+    return reduce(lambda a, b: a & b, map(anywhere, search.lower().split()), F.lit(True))
+
+
+def row_order(table: DataFrame, sort_by: list[str]) -> list[F.Column]:
+    """Sort keys for the columns ``sort_by`` (prefix ``-``: descending), nulls last; all other columns settle ties."""
+    order = [F.col(f"`{k[1:]}`").desc_nulls_last() if k.startswith("-") else F.col(f"`{k}`").asc_nulls_last() for k in sort_by]
+    return order + [F.col(f"`{c}`").asc_nulls_last() for c in table.columns]
+
+
 def offense_options(view: DataFrame) -> DataFrame:
     """Offense groups in order of first appearance in the view, with 1-based ``position``.
 
