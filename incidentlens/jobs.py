@@ -20,7 +20,7 @@ from incidentlens import config, session
 from incidentlens.functions import calendar as cal
 from incidentlens.operators import sessions
 from incidentlens.operators.spatial import TractIndex
-from incidentlens.plans import areas, dashboard, detail_table, models, prepare, quality, refresh, spatial_checks, trends
+from incidentlens.plans import areas, dashboard, detail_table, models, near_repeat, outlines, prepare, quality, refresh, spatial_checks, summary, trends
 from incidentlens.sources import csv_export
 from incidentlens.sources.tables import SOURCE_FILE, SOURCE_ROW, Tables
 
@@ -246,6 +246,14 @@ def incident_table_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail_table.read_page(spark, detail_copy(spark, data_dir, "-DATE", "-TIME"), *PAGE)
 
 
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily summary of all incidents (replacing the last run's) and read it back."""
+    path = session.stable_dir(spark, "daily-summary", data_dir)
+    summary.write_daily_summary(incidents(spark, data_dir), path)
+    schema = summary.daily_summary(incidents(spark, data_dir)).schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def offense_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.offense_options(view(spark, data_dir, with_position=True))
 
@@ -471,6 +479,26 @@ def approx_distinct_incidents_by_tract(spark: SparkSession, data_dir: str) -> Da
     return areas.approx_distinct_incidents_by_tract(locate_reports(spark, data_dir))
 
 
+def distinct_incidents_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write daily sketches of distinct incidents per tract, then answer the rolling years of 2015 to 2024 from them."""
+    path = session.stable_dir(spark, "daily-sketches", data_dir)
+    summary.daily_sketches(raw_reports(spark, data_dir), tract_index(spark, data_dir)).write.mode("overwrite").parquet(path)
+    ends = [dt.date(2015 + m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in range(12, 121)]
+    years = [(end - dt.timedelta(days=364), end) for end in ends]
+    return summary.distinct_in_ranges(spark.read.parquet(path), years).select("range_end", "GEOID10", "incidents")
+
+
+def near_repeat_burglaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of home burglary pairs within 400 metres, by weeks between them."""
+    t = Tables(spark, data_dir)
+    return near_repeat.near_repeats(near_repeat.burglaries(t.reports(), t.offense_codes()))
+
+
+def neighbourhood_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outline of every neighbourhood, joined from its tracts."""
+    return outlines.area_outlines(Tables(spark, data_dir).tracts())
+
+
 # Spatial diagnostics -----------------------------------------------------------
 
 
