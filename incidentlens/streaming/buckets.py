@@ -1,0 +1,83 @@
+"""Current-state tables kept in buckets, of which a batch rewrites only those it changes.
+
+A batch writes the new rows of its buckets to folders of its own,
+``<table>/v=<batch>/__bucket=<b>``, and then one small list of all current
+folders. Readers and the next batch follow the newest list, so a batch that
+stops half-way has changed nothing, and repeating it gives the same result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "__bucket"
+HASHED = 64  # buckets of ids without a number
+Versions = dict[tuple[str, int], int]
+
+
+def with_bucket(df: DataFrame, block: int, key: str = "INCIDENT_NUMBER") -> DataFrame:
+    """Add the bucket of each row: ``block`` consecutive numbers share one.
+
+    Incident numbers grow over time, so an extract, which mostly holds recent
+    reports, touches few buckets.
+    """
+    number = F.regexp_extract(key, r"([0-9]{1,18})", 1).try_cast("long")
+    return df.withColumn(BUCKET, F.coalesce(F.floor(number / block), -1 - F.pmod(F.xxhash64(key), F.lit(HASHED))))
+
+
+def _names(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers in the names ``<prefix><number>`` of a folder's entries; none if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+    return [int(name.removeprefix(prefix)) for name in found if name.startswith(prefix)]
+
+
+def current(spark: SparkSession, root: str, before: int | None = None) -> Versions:
+    """The current version of every bucket of every table, or the one before a batch."""
+    batches = [b for b in _names(spark, f"{root}/current", "v=") if before is None or b < before]
+    if not batches:
+        return {}
+    return {(r["name"], r["bucket"]): r["version"] for r in spark.read.parquet(f"{root}/current/v={max(batches)}").collect()}
+
+
+def folder(root: str, name: str, bucket: int, version: int) -> str:
+    return f"{root}/{name}/v={version}/{BUCKET}={bucket}"
+
+
+def read(spark: SparkSession, root: str, name: str, schema, versions: Versions, buckets: set[int] | None = None) -> DataFrame:
+    """Rows of one table in ``versions``, of all buckets or of some."""
+    paths = [folder(root, name, b, v) for (table, b), v in versions.items() if table == name and (buckets is None or b in buckets)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+class Replacement:
+    """Writes new versions of buckets and removes the folders it made before, once nothing can need them."""
+
+    def __init__(self, root: str) -> None:
+        self.root = root
+        self.made: set[str] = set()
+
+    def write(self, batch_id: int, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table's new rows of all buckets that a batch touches, and read them back."""
+        path = f"{self.root}/{name}/v={batch_id}"
+        rows.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def publish(self, spark: SparkSession, batch_id: int, touched: set[int], before: Versions, names: list[str]) -> None:
+        """Make the written buckets current in the tables ``names``; a touched bucket without rows is gone from a table."""
+        now = {k: v for k, v in before.items() if k[1] not in touched}
+        for name in names:
+            now |= {(name, b): batch_id for b in _names(spark, f"{self.root}/{name}/v={batch_id}", f"{BUCKET}=")}
+        entries = [(name, b, v) for (name, b), v in now.items()]
+        listed = f"{self.root}/current/v={batch_id}"
+        spark.createDataFrame(entries, "name string, bucket long, version long").coalesce(1).write.mode("overwrite").parquet(listed)
+        # The batch may run once more, from what was current before it; everything older is out of use.
+        needed = {folder(self.root, name, b, v) for versions in (before, now) for (name, b), v in versions.items()}
+        lists = sorted(path for path in self.made if path.startswith(f"{self.root}/current/"))
+        for path in self.made - needed - set(lists[-1:]):
+            old = spark._jvm.org.apache.hadoop.fs.Path(path)
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+            self.made.discard(path)
+        self.made |= {listed} | {folder(self.root, name, b, v) for (name, b), v in now.items() if v == batch_id}

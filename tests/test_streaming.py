@@ -90,3 +90,37 @@ def test_alerts_come_once_when_hours_close_despite_a_future_date(spark, sf001):
     assert emitted == [[], [], [first]]
     final = pipelines.run_shooting_alerts(spark, *args).collect()
     assert sorted((r["window_start"].isoformat(), r["shootings"]) for r in final) == [first, ("2020-03-03T08:00:00", 2), ("2033-06-05T10:00:00", 2)]
+
+
+def test_current_incidents_follow_corrections(spark, sf001):
+    t = Tables(spark, sf001)
+    index = jobs.tract_index(spark, sf001)
+    years = sorted(r[0] for r in t.reports().select(F.year("EXTRACT_TS")).distinct().collect())
+    want = prepare.prepare_incidents(quality.current_reports(t.reports()), t.offense_codes(), t.crime_classes(), t.tracts(), ("INCIDENT_NUMBER",), index)
+    want = spark_rows(want.select("INCIDENT_NUMBER", *prepare.INCIDENT_COLUMNS))
+    for files_at_once in (1, 4):
+        feed, out = _landing(spark, sf001, years[:5]), tempfile.mkdtemp(prefix="current-out-")
+        args = (f"{feed}/extract=*", t.offense_codes(), t.crime_classes(), index, f"{out}/state", f"{out}/ckpt", 500, files_at_once)
+        assert 0 < pipelines.run_current_incidents(spark, *args).count() < len(want)
+        rest = _landing(spark, sf001, years[5:])
+        for d in os.listdir(rest):
+            os.symlink(f"{rest}/{d}", f"{feed}/{d}")
+        # One extract comes a second time, after the restart and under a new name.
+        shutil.copytree(f"{feed}/extract={years[0]}", f"{feed}/extract={years[0]}-again")
+        got = pipelines.run_current_incidents(spark, *args)
+        assert spark_rows(got) == want
+        folders = [f for f in os.listdir(f"{out}/state/current") if f.startswith("v=")]
+        assert len(folders) <= 4  # two of each run
+
+
+def test_a_report_that_loses_its_place_loses_its_incidents(spark, sf001):
+    t = Tables(spark, sf001)
+    index = jobs.tract_index(spark, sf001)
+    x, y = next((r["Long"], r["Lat"]) for r in index.locate(t.reports(), "Long", "Lat").limit(1).collect())
+    base = tempfile.mkdtemp(prefix="moved-")
+    for i, (lat, long) in enumerate([(y, x), (None, None), (y, x)]):  # made-up versions of one report
+        row = {"INCIDENT_NUMBER": "I1", "OFFENSE_CODE": 1, "Lat": lat, "Long": long, "EXTRACT_TS": datetime(2020, 1, i + 1)}
+        spark.createDataFrame([tuple(row.get(c) for c in REPORTS_SCHEMA.fieldNames())], REPORTS_SCHEMA).coalesce(1).write.parquet(f"{base}/feed/extract={i}")
+        args = (f"{base}/feed/extract=*", t.offense_codes(), t.crime_classes(), index, f"{base}/state", f"{base}/ckpt")
+        found = pipelines.run_current_incidents(spark, *args)
+        assert (found.count() > 0) == (i != 1)
