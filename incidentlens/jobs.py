@@ -18,11 +18,12 @@ from pyspark.sql.types import StructType
 
 from incidentlens import config, session
 from incidentlens.functions import calendar as cal
+from incidentlens.functions.text import clean_text_columns
 from incidentlens.operators import sessions
 from incidentlens.operators.spatial import TractIndex
-from incidentlens.plans import areas, dashboard, detail_table, models, near_repeat, outlines, prepare, quality, refresh, spatial_checks, summary, trends
-from incidentlens.sources import csv_export
-from incidentlens.sources.tables import SOURCE_FILE, SOURCE_ROW, Tables
+from incidentlens.plans import areas, dashboard, detail_table, models, near_repeat, outlines, patterns, prepare, quality, refresh, spatial_checks, summary, trends
+from incidentlens.sources import csv_export, csv_reports, layers, workbooks
+from incidentlens.sources.tables import SOURCE_FILE, SOURCE_ROW, Tables, read_table
 
 DRILL_DOWN_OFFENSES = ("Assault - Serious",)
 DEFAULT_FILTERS = config.Filters()
@@ -284,6 +285,22 @@ def export_incidents_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_export.read_incidents_csv(spark, folder)
 
 
+def prepare_from_files(spark: SparkSession, reports: str, workbooks_dir: str, layers_dir: str, out_dir: str) -> DataFrame:
+    """The whole preparation from source files: report CSVs, offense workbooks and tract layers in, incidents CSV out.
+
+    Each argument names a folder. ``out_dir`` receives the decoded lookups and
+    tracts and the export, which replace those of an earlier run; the export
+    is read back.
+    """
+    lookups = workbooks.ingest_offense_workbooks(spark, workbooks_dir, f"{out_dir}/lookups")
+    clean_text_columns(layers.read_layers(spark, layers_dir), ["GEOID10", "Name"]).write.mode("overwrite").parquet(f"{out_dir}/tracts")
+    found = prepare.prepare_incidents(
+        csv_reports.read_reports_csv(spark, reports), read_table(spark, lookups["offense_codes"], "offense_codes"),
+        read_table(spark, lookups["crime_classes"], "crime_classes"), read_table(spark, f"{out_dir}/tracts", "tracts"))
+    csv_export.write_incidents_csv(found, f"{out_dir}/incidents")
+    return csv_export.read_incidents_csv(spark, f"{out_dir}/incidents")
+
+
 def refresh_dashboard_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ten dashboard outputs for the default parameters; one row per output with its row count."""
     folder = session.stable_dir(spark, "dashboard", data_dir)
@@ -499,6 +516,29 @@ def neighbourhood_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlines.area_outlines(Tables(spark, data_dir).tracts())
 
 
+# Patterns ----------------------------------------------------------------------
+
+
+def counts_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly neighbourhood counts as they stood at the end of 2015 to 2024, beside today's."""
+    t = Tables(spark, data_dir)
+    return patterns.counts_as_published(raw_reports(spark, data_dir), t.offense_codes(), t.crime_classes(), tract_index(spark, data_dir), range(2015, 2025))
+
+
+def emerging_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.emerging_hotspots(incidents(spark, data_dir), Tables(spark, data_dir).tracts())
+
+
+def offense_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return patterns.offense_associations(t.reports(), t.offense_codes())
+
+
+def seasonally_adjusted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts of 2015 to 2024 per offense group without their yearly cycle."""
+    return patterns.seasonally_adjusted_counts(incidents(spark, data_dir), 2015, 2024)
+
+
 # Spatial diagnostics -----------------------------------------------------------
 
 

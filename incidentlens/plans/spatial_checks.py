@@ -7,18 +7,16 @@ locations only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlens.operators.graph import connected_components
 from incidentlens.operators.spatial import TractIndex, tract_edges
-from incidentlens.session import checkpoint_root
+from incidentlens.session import checkpoint_root, stored
 
-# Cells per degree of the finest search grid, and the factor between levels.
-NEAREST_BASE_SCALE = 512.0
-NEAREST_LEVEL_FACTOR = 4.0
+TREE_FACTOR = 8.0  # how much wider the groups of a level are than those below
+TREE_TOP = 64  # boxes that every point meets
 TIE_TOLERANCE = 1e-12
-LARGEST = 1e15  # beyond it, and for NaN, no distance in degrees can be told
 
 
 def report_locations(reports: DataFrame) -> DataFrame:
@@ -67,71 +65,87 @@ def suggest_missing_locations(reports: DataFrame, index: TractIndex) -> DataFram
         F.coalesce("best.n", F.lit(0)).alias("votes"), (F.col("best.n") / F.col("all")).alias("share"))
 
 
-def _segment_distance(px, py, ax, ay, bx, by):
-    dx, dy = bx - ax, by - ay
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, ((px - ax) * dx + (py - ay) * dy) / len2).otherwise(F.lit(0.0))
-    t = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
-    qx, qy = ax + t * dx, ay + t * dy
-    return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
+def edge_distance(x: Column, y: Column, e: Column) -> Column:
+    """Distance of a point from the closest point of an edge."""
+    dx, dy = e["bx"] - e["ax"], e["by"] - e["ay"]
+    length = F.hypot(dx, dy)
+    along = F.when(length > 0, (x - e["ax"]) * (dx / length) + (y - e["ay"]) * (dy / length)).otherwise(0.0)
+    share = F.when(length > 0, F.least(F.greatest(along, F.lit(0.0)), length) / length).otherwise(0.0)
+    return F.hypot(x - (e["ax"] + share * dx), y - (e["ay"] + share * dy))
+
+
+def around_all() -> list[Column]:
+    """The box around all boxes of a group."""
+    return [F.min("x0").alias("x0"), F.max("x1").alias("x1"), F.min("y0").alias("y0"), F.max("y1").alias("y1")]
+
+
+def box_tree(tracts: DataFrame) -> list[DataFrame]:
+    """Bounding boxes of tracts in groups of groups, from the widest level down to the single tracts.
+
+    Each level has ``node``, its ``parent`` on the level above, and the box
+    x0, x1, y0, y1 around all its tracts. Groups are the cells of ever coarser
+    grids, by the middle of a tract's box; the top level has few enough nodes
+    to meet every point.
+    """
+    vertex = F.explode(F.flatten(F.flatten("geometry")))
+    corners = tracts.select("FID", vertex.alias("v")).select("FID", *(F.col(f"v.{c}").alias(f"{c}{k}") for c in "xy" for k in (0, 1)))
+    boxes = stored(corners.groupBy("FID").agg(*around_all()), "tract-boxes")
+    side = boxes.agg(F.median(F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")))).first()[0]
+    middle = {c: (F.col(f"{c}0") + F.col(f"{c}1")) / 2 for c in "xy"}
+    cell = max(side or 0.0, 1e-9) * TREE_FACTOR
+    levels = []
+    level = boxes.select(F.struct(F.col("FID").alias("a"), F.lit(0).cast("long").alias("b")).alias("node"), "x0", "x1", "y0", "y1")
+    while True:
+        parent = F.struct(*(F.floor(middle[c] / cell).alias(k) for c, k in (("x", "a"), ("y", "b"))))
+        level = level.withColumn("parent", parent)
+        levels.insert(0, level)
+        if level.count() <= TREE_TOP:
+            return levels
+        level = stored(level.groupBy(F.col("parent").alias("node")).agg(*around_all()), "tract-boxes")
+        cell *= TREE_FACTOR
 
 
 def nearest_tracts(points: DataFrame, tracts: DataFrame, x: str = "Long", y: str = "Lat") -> DataFrame:
-    """Nearest tract edge for each distinct point, by a coarse-to-fine grid search.
-
-    At each level edges are bucketed by the cells their bounding box covers,
-    and each point meets the edges of the 3 x 3 cells around its own. The
-    nearest candidate is exact once its distance is at most one cell side,
-    since every edge outside the block is at least that far. Unresolved
-    points move to a grid four times coarser, as often as it takes, so a mistyped
-    coordinate far off the map gets its tract too. Returns x, y, GEOID10 and
-    distance; ties within 1e-12 go to the smallest GEOID10.
+    """Nearest tract of each distinct point, by the distance to its edges.
+
+    Points walk down a tree of bounding boxes. On each level a point keeps
+    the boxes that may hold its nearest edge: those that start no farther away
+    than another box ends. Only the edges of the few tracts left at the end
+    are measured, wherever the point lies. Returns x, y, GEOID10 and distance;
+    ties within 1e-12 go to the smallest GEOID10. Points with a coordinate
+    that is infinite or no number get neither.
     """
-    checkpoint_root(points.sparkSession)
-    edges = tract_edges(tracts.select("FID", "geometry")).join(tracts.select("FID", "GEOID10"), "FID").checkpoint()
-    remaining = points.select(F.col(x).alias("__x"), F.col(y).alias("__y")).distinct()
-    remaining = remaining.filter((F.abs("__x") < LARGEST) & (F.abs("__y") < LARGEST)).checkpoint()
-    found: list[DataFrame] = []
-    scale = NEAREST_BASE_SCALE
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    while not found or not (remaining.isEmpty() or edges.isEmpty()):
-        s = F.lit(scale)
-        cells = (
-            edges.select(
-                "GEOID10", "ax", "ay", "bx", "by",
-                F.floor(F.least("ax", "bx") * s).alias("x0"), F.floor(F.greatest("ax", "bx") * s).alias("x1"),
-                F.floor(F.least("ay", "by") * s).alias("y0"), F.floor(F.greatest("ay", "by") * s).alias("y1"),
-            )
-            .select("*", F.explode(F.sequence("x0", "x1")).alias("cx"))
-            .select("*", F.explode(F.sequence("y0", "y1")).alias("cy"))
-            .drop("x0", "x1", "y0", "y1")
-        )
-        around = (
-            remaining.select("*", F.explode(offsets).alias("dx"))
-            .select("*", F.explode(offsets).alias("dy"))
-            .select("__x", "__y", (F.floor(F.col("__x") * s) + F.col("dx")).alias("cx"),
-                    (F.floor(F.col("__y") * s) + F.col("dy")).alias("cy"))
-        )
-        cand = around.join(cells, ["cx", "cy"]).select(
-            "__x", "__y", "GEOID10",
-            _segment_distance(F.col("__x"), F.col("__y"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")).alias("d"),
-        )
-        per_tract = cand.groupBy("__x", "__y", "GEOID10").agg(F.min("d").alias("d"))
-        w = Window.partitionBy("__x", "__y")
-        best = (
-            per_tract.withColumn("__dmin", F.min("d").over(w))
-            .filter(F.col("d") <= F.col("__dmin") + TIE_TOLERANCE)
-            .groupBy("__x", "__y")
-            .agg(F.min("GEOID10").alias("GEOID10"), F.min("__dmin").alias("distance"))
-        )
-        resolved = best.filter(F.col("distance") + TIE_TOLERANCE <= F.lit(1.0 / scale)).checkpoint()
-        found.append(resolved)
-        remaining = remaining.join(resolved.select("__x", "__y"), ["__x", "__y"], "left_anti").checkpoint()
-        scale /= NEAREST_LEVEL_FACTOR
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result.select(F.col("__x").alias(x), F.col("__y").alias(y), "GEOID10", "distance")
+    px, py = F.col("_x"), F.col("_y")
+    places = points.select(F.col(x).alias("_x"), F.col(y).alias("_y")).distinct()
+    one_point = Window.partitionBy("_x", "_y")
+
+    def nearest_side(box: Column) -> Column:
+        return F.hypot(*(F.greatest(box[f"{c}0"] - p, p - box[f"{c}1"], F.lit(0.0)) for c, p in (("x", px), ("y", py))))
+
+    def farthest_corner(box: Column) -> Column:
+        return F.hypot(*(F.greatest(F.abs(box[f"{c}0"] - p), F.abs(box[f"{c}1"] - p)) for c, p in (("x", px), ("y", py))))
+
+    def within(distance: Column, limit: Column) -> Column:
+        return distance <= limit * (1 + TIE_TOLERANCE) + TIE_TOLERANCE
+
+    top, *levels = box_tree(tracts)
+    boxes = [F.struct(F.struct(*(F.lit(v).alias(k) for k, v in r["node"].asDict().items())).alias("node"), *(F.lit(r[c]).alias(c) for c in ("x0", "x1", "y0", "y1"))) for r in top.collect()]
+    if not boxes:
+        return places.select(px.alias(x), py.alias(y), F.lit(None).cast("string").alias("GEOID10"), F.lit(None).cast("double").alias("distance"))
+    finite = places.filter((F.abs(px) < float("inf")) & (F.abs(py) < float("inf"))).withColumn("boxes", F.array(*boxes))
+    limit = F.array_min(F.transform("boxes", farthest_corner))
+    left = finite.withColumn("limit", limit).select("_x", "_y", F.explode(F.filter("boxes", lambda b: within(nearest_side(b), F.col("limit")))).alias("b")).select("_x", "_y", F.col("b.node").alias("parent"))
+    for level in levels:
+        box = F.struct("x0", "x1", "y0", "y1")
+        ranged = left.join(level, "parent").select("_x", "_y", "node", nearest_side(box).alias("from"), F.min(farthest_corner(box)).over(one_point).alias("to"))
+        left = ranged.filter(within(F.col("from"), F.col("to"))).select("_x", "_y", F.col("node").alias("parent"))
+    edges = tract_edges(tracts.select("FID", "geometry")).groupBy("FID").agg(F.collect_list(F.struct("ax", "ay", "bx", "by")).alias("edges"))
+    shapes = edges.join(tracts.select("FID", "GEOID10"), "FID")
+    distance = F.array_min(F.transform("edges", lambda e: edge_distance(px, py, e)))
+    measured = left.select("_x", "_y", F.col("parent.a").alias("FID")).join(shapes, "FID").select("_x", "_y", "GEOID10", distance.alias("d"))
+    near = measured.withColumn("distance", F.min("d").over(one_point)).filter(F.col("d") <= F.col("distance") + TIE_TOLERANCE)
+    best = near.groupBy("_x", "_y").agg(F.min("GEOID10").alias("GEOID10"), F.min("distance").alias("distance"))
+    return places.join(best, ["_x", "_y"], "left").select(px.alias(x), py.alias(y), "GEOID10", "distance")
 
 
 def nearest_tract_for_unlocated(reports: DataFrame, tracts: DataFrame, index: TractIndex) -> DataFrame:

@@ -35,8 +35,9 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 # Quoting follows RFC 4180: fields with a comma, quote or line break are
-# quoted and quotes are doubled; null is an empty field.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": ""}
+# quoted and quotes are doubled; null is an empty field. Spaces around a value belong to it.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_columns(incidents: DataFrame) -> DataFrame:

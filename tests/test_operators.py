@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from incidentlens import config
@@ -233,6 +235,27 @@ def test_far_off_points_get_their_nearest_tract(spark, sf001):
     assert all(r["GEOID10"] and r["distance"] > 4000 for r in found)
 
 
+def test_nearest_tracts_equal_a_comparison_with_every_edge(spark, sf001, monkeypatch):
+    from incidentlens.operators.spatial import tract_edges
+    from incidentlens.plans import spatial_checks
+
+    monkeypatch.setattr(spatial_checks, "TREE_TOP", 3)
+    monkeypatch.setattr(spatial_checks, "TREE_FACTOR", 2.0)
+    tracts = spark.read.parquet(f"{sf001}/tracts.parquet").persist()
+    x, y = tracts.selectExpr("inline(flatten(flatten(geometry)))").agg(F.avg("x"), F.avg("y")).first()
+    rng = np.random.default_rng(2)
+    made = [(x + a, y + b) for a, b in rng.normal(0, 0.2, (60, 2)).tolist()] + [(y, x), (0.0, 0.0), (1e300, -5.0), (-1e20, 1e20), (float("nan"), y), (x, float("inf"))]
+    found = {(r["Long"], r["Lat"]): r for r in spatial_checks.nearest_tracts(spark.createDataFrame(made, "Long double, Lat double"), tracts).collect()}
+    assert len(found) == len(made)
+    e = tract_edges(tracts).toPandas()
+    for px, py in made[:61]:
+        dx, dy = e.bx - e.ax, e.by - e.ay
+        t = (((px - e.ax) * dx + (py - e.ay) * dy) / (dx * dx + dy * dy)).clip(0, 1)
+        assert found[px, py]["distance"] == pytest.approx(np.hypot(px - e.ax - t * dx, py - e.ay - t * dy).min(), abs=1e-12)
+    assert all(found[p]["GEOID10"] for p in made[:64])
+    assert [r["GEOID10"] for (px, py), r in found.items() if not np.isfinite(px + py)] == [None, None]
+
+
 def test_prepared_tables_follow_the_source_files(spark, sf001, tmp_path):
     import shutil
     from pathlib import Path

@@ -78,6 +78,12 @@ def test_csv_export_round_trip_keeps_ids_as_text(spark, sf001):
     assert spark_rows(back) == spark_rows(want)
 
 
+def test_csv_export_keeps_spaces_around_values(spark, sf001, tmp_path):
+    named = jobs.incidents(spark, sf001).limit(3).withColumn("Name", F.lit("  padded name "))
+    csv_export.write_incidents_csv(named, str(tmp_path / "out"))
+    assert {r["Name"] for r in csv_export.read_incidents_csv(spark, str(tmp_path / "out")).collect()} == {"  padded name "}
+
+
 def test_wide_grid_matches_dense_grid(spark, sf001):
     view = jobs.view(spark, sf001).filter(F.col("DAY_OF_WEEK").isNotNull())
     wide = {r["DAY_OF_WEEK"]: r for r in wide_grid(view, "DAY_OF_WEEK", "MONTH", config.MONTHS).collect()}
