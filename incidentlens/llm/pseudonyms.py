@@ -1,8 +1,8 @@
 """Format-preserving pseudonyms for personal data inside texts, in SQL functions alone.
 
 A keyed Feistel network permutes the values of each format: card numbers stay
-card numbers with a right check digit, dates stay dates, phone numbers keep
-their layout. Equal values get equal pseudonyms in every document, so records
+card numbers with a right check digit, dates stay dates, social security
+numbers stay valid, phone numbers keep their layout and country code. Equal values get equal pseudonyms in every document, so records
 stay linked, and different numbers or dates of a format never collide. The
 names in email addresses and credentials, which have no fixed range of values,
 become keyed hashes.
@@ -64,6 +64,16 @@ def permute_digits(digits: Column, key: Column) -> Column:
     return F.aggregate(F.array(found), F.lit(""), lambda _, x: F.concat(F.lpad(x["l"].cast("string"), half, F.lit("0")), F.lpad(x["r"].cast("string"), rest, F.lit("0"))))
 
 
+def permute_social(digits: Column, key: Column) -> Column:
+    """Permute the nine digits of valid social security numbers: areas 001 to 899 without 666, groups from 01, serials from 0001."""
+    area = F.substr(digits, F.lit(1), F.lit(3)).cast("long")
+    rest = (F.substr(digits, F.lit(4), F.lit(2)).cast("long") - 1) * 9999 + F.substr(digits, F.lit(6), F.lit(4)).cast("long") - 1
+    moved = permute(area - F.when(area > 666, 2).otherwise(1), rest, (F.lit(898), F.lit(99 * 9999)), key)
+    return F.aggregate(F.array(moved), F.lit(""), lambda _, x: F.concat(
+        F.lpad((x["l"] + F.when(x["l"] >= 665, 2).otherwise(1)).cast("string"), 3, "0"),
+        F.lpad((F.floor(x["r"] / 9999) + 1).cast("string"), 2, "0"), F.lpad((F.pmod(x["r"], F.lit(9999)) + 1).cast("string"), 4, "0")))
+
+
 def luhn_sum(digits: Column) -> Column:
     """The check sum of card numbers; a valid number's is divisible by 10."""
     def add(total: Column, i: Column) -> Column:
@@ -116,6 +126,7 @@ def pseudonym(value: Column, key: Column) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     digest = F.sha2(F.concat_ws(":", tag("text"), F.lower(value)), 256)
     at = F.instr(value, "@")
+    country = F.substr(digits, F.lit(1), F.length(digits) - 10)  # a phone number keeps its country code
 
     payload = permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), tag("card"))
     card = F.aggregate(F.array(payload), F.lit(""), lambda _, x: F.concat(x, F.pmod(-luhn_sum(F.concat(x, F.lit("0"))), F.lit(10)).cast("string")))
@@ -136,7 +147,8 @@ def pseudonym(value: Column, key: Column) -> Column:
         F.when(at > 0, F.concat(F.substr(digest, F.lit(1), F.lit(16)), F.substr(value, at)))
         .when(whole(CREDENTIAL), F.substr(digest, F.lit(1), F.length(value)))
         .when(iso, date).when(whole(DAY_FIRST), day_first).when(whole(ADDRESS), address)
-        .when(whole(PHONE) | whole(SOCIAL), _lay_out(permute_digits(digits, tag("number")), value))
+        .when(whole(PHONE), _lay_out(F.concat(country, permute_digits(F.right(digits, F.lit(10)), tag("phone"))), value))
+        .when(whole(SOCIAL), _lay_out(permute_social(digits, tag("social")), value))
         .when(luhn_sum(digits) % 10 == 0, _lay_out(card, value)), value)
 
 

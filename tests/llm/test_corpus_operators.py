@@ -241,3 +241,19 @@ def test_numbers_that_are_no_cards_stay(spark):
 def test_digits_are_permuted(spark):
     found = spark.range(1000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), F.lit("k")).alias("x")).distinct()
     assert found.count() == 1000 and found.filter("length(x) != 3").isEmpty()
+
+
+def test_social_security_numbers_stay_valid_and_different(spark):
+    areas = [1, 2, 665, 667, 899, *range(100, 160)]
+    made = [f"{a:03}-{g:02}-{s:04}" for a in areas for g in (1, 50, 99) for s in (1, 9999, 1234)]  # made up
+    rows = spark.createDataFrame([(i, f"id {x}.") for i, x in enumerate(made)], "i int, text string")
+    new = [r["text"] for r in pseudonyms.pseudonymise(rows, "k").collect()]
+    assert len(set(new)) == len(made) and not set(new) & {f"id {x}." for x in made}
+    assert all(re.fullmatch(rf"id {pseudonyms.SOCIAL}\.", x) for x in new)
+
+
+def test_phone_numbers_keep_their_country_code(spark):
+    texts = ["+1 (017) 555-7713", "+49 017-555-7713", "017.555.7713"]  # made up
+    new = [r["text"] for r in pseudonyms.pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), "k").collect()]
+    assert new[0].startswith("+1 (") and new[1].startswith("+49 ") and re.fullmatch(r"\d{3}\.\d{3}\.\d{4}", new[2])
+    assert len({re.sub(r"\D", "", t)[-10:] for t in new}) == 1 and "5557713" not in re.sub(r"\D", "", new[0])
