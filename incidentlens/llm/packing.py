@@ -26,8 +26,9 @@ from incidentlens.llm.pretokens import piece_table
 from incidentlens.session import ship_package, work_dir
 
 CAPACITY = 4096
-GROUPS = 128
+GROUPS = 256
 SHORT = 3  # pieces of at most capacity / SHORT tokens fill gaps
+BLOCK = 1 << 20  # text bytes tokenised at a time; several arrays of 64-bit numbers as long as that are held
 RANKED_ROWS = 100_000  # rows of one length that one task ranks
 
 
@@ -44,7 +45,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(tokenizer)
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK):
             data, offsets = utf8(block.column("text"))
             starts, begin, count = table.look_up(data, offsets)
             running = np.concatenate([[0], np.cumsum(count)])
@@ -125,16 +126,8 @@ def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list
 def plan(histogram: dict[int, int], capacity: int = CAPACITY, groups: int = GROUPS) -> list[tuple[int, list[int]]]:
     """Sequences as (how many, lengths of the pieces in each) that hold exactly the pieces of ``histogram``.
 
-    Where best fit alone needs fewer sequences than linear grouping, as it may
-    when there are too few short pieces to fill what rounding up leaves, its
-    plan is taken.
+    More groups round lengths up by less, but make the linear program larger.
     """
-    plans = (grouped_plan(histogram, capacity, groups), _best_fit([], histogram, capacity))
-    return min(plans, key=lambda made: sum(count for count, _ in made))
-
-
-def grouped_plan(histogram: dict[int, int], capacity: int, groups: int) -> list[tuple[int, list[int]]]:
-    """The plan of the linear grouping scheme."""
     left = {n: c for n, c in histogram.items() if c}
     long = sorted((n for n in left if n > capacity // SHORT), reverse=True)
     made: list[tuple[int, list[int]]] = []
