@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlens.llm.arrow_text import blocks, utf8, words
+from incidentlens.llm.arrow_text import LEAN_BYTES, blocks, utf8, words
 from incidentlens.session import ship_package, work_dir
 
 WINDOW_WORDS = 10
@@ -43,7 +43,7 @@ def build_index(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     ship_package(docs.sparkSession)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", LEAN_BYTES):
             found = words(*utf8(block.column("text")))
             n = len(found.hashes)
             rows, terms = found.rows, (found.hashes >> TERM_BITS).astype(np.int64)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlens.llm.arrow_text import blocks, utf8
+from incidentlens.llm.arrow_text import LEAN_BYTES, blocks, utf8
 from incidentlens.session import ship_package
 
 UNKNOWN = "und"
@@ -189,7 +189,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
     rows = docs.select(*(F.col(f"`{c}`").alias(i) for c, i in zip(names, inner, strict=True)), F.when(readable, F.col(text).cast("string")).alias("_text"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "_text"):
+        for block in blocks(batches, "_text", LEAN_BYTES):
             known = block.column("_text").is_valid().to_numpy(zero_copy_only=False)
             best, score = np.full(block.num_rows, len(model.languages) if model else 0), np.zeros(block.num_rows)
             if model:

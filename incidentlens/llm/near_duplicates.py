@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlens.llm.arrow_text import blocks, mix, utf8, words
+from incidentlens.llm.arrow_text import LEAN_BYTES, blocks, mix, utf8, words
 from incidentlens.llm.membership import maybe_member
 from incidentlens.operators.graph import connected_components
 from incidentlens.session import ship_package, stored
@@ -68,7 +68,7 @@ def signatures(docs: DataFrame, text: str, key: str, n: int, bands: int, rows: i
         random = np.random.default_rng(11)
         factor = random.integers(1 << 31, size=bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         shift = random.integers(1 << 32, size=bands * rows, dtype=np.uint32)
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", LEAN_BYTES):
             grams, split = ngrams(*utf8(block.column("text")), n)
             filled = np.flatnonzero(np.diff(split))
             vertex, band = np.zeros(block.num_rows, np.int64), np.zeros((len(filled), bands), np.uint64)
@@ -92,7 +92,7 @@ def signatures(docs: DataFrame, text: str, key: str, n: int, bands: int, rows: i
 def ngram_sets(docs: DataFrame, text: str, n: int, wanted: DataFrame) -> DataFrame:
     """``vertex`` and ``grams``, its n-gram set, of the texts whose vertex is in ``wanted``."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", LEAN_BYTES):
             grams, split = ngrams(*utf8(block.column("text")), n)
             filled = np.flatnonzero(np.diff(split))
             if len(filled):

@@ -21,14 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlens.llm.arrow_text import blocks, utf8
+from incidentlens.llm.arrow_text import LEAN_BYTES, blocks, utf8
 from incidentlens.llm.pretokens import piece_table
 from incidentlens.session import ship_package, work_dir
 
 CAPACITY = 4096
 GROUPS = 256
 SHORT = 3  # pieces of at most capacity / SHORT tokens fill gaps
-BLOCK = 1 << 20  # text bytes tokenised at a time; several arrays of 64-bit numbers as long as that are held
 RANKED_ROWS = 100_000  # rows of one length that one task ranks
 
 
@@ -45,7 +44,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(tokenizer)
-        for block in blocks(batches, "text", BLOCK):
+        for block in blocks(batches, "text", LEAN_BYTES):
             data, offsets = utf8(block.column("text"))
             starts, begin, count = table.look_up(data, offsets)
             running = np.concatenate([[0], np.cumsum(count)])
