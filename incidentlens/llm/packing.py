@@ -28,6 +28,7 @@ from incidentlens.session import ship_package, work_dir
 CAPACITY = 4096
 GROUPS = 256
 SHORT = 3  # pieces of at most capacity / SHORT tokens fill gaps
+REMEMBERED = 150_000  # pre-tokens a worker remembers; more save time and cost memory
 RANKED_ROWS = 100_000  # rows of one length that one task ranks
 
 
@@ -43,7 +44,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     ship_package(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = piece_table(tokenizer)
+        pa.default_memory_pool().release_unused()  # left over from earlier steps of the same worker
+        table = piece_table(tokenizer, REMEMBERED)
         for block in blocks(batches, "text", LEAN_BYTES):
             data, offsets = utf8(block.column("text"))
             starts, begin, count = table.look_up(data, offsets)

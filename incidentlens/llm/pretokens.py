@@ -53,9 +53,10 @@ def pretoken_starts(data: np.ndarray, offsets: np.ndarray, whole: tuple[bytes, .
 class PieceTable:
     """Token ids of every pre-token seen so far, keyed by a 64-bit hash of its bytes."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, limit: int = TABLE_LIMIT):
         from tokenizers import Tokenizer
 
+        self.limit = limit
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -95,7 +96,7 @@ class PieceTable:
         """For each pre-token of a block in text order: its start, and begin and count of its ids in ``ids``."""
         starts = pretoken_starts(data, offsets, self.special)
         hashes, sample, inverse = np.unique(hash_runs(data, starts), return_index=True, return_inverse=True)
-        if len(self.keys) > TABLE_LIMIT:
+        if len(self.keys) > self.limit:
             self.clear()
         at = np.searchsorted(self.keys, hashes)
         new = np.ones(len(hashes), bool)
@@ -116,6 +117,6 @@ class PieceTable:
 
 
 @lru_cache(maxsize=2)
-def piece_table(path: str) -> PieceTable:
+def piece_table(path: str, limit: int = TABLE_LIMIT) -> PieceTable:
     """The table of a tokenizer file, kept for the life of a Python worker."""
-    return PieceTable(path)
+    return PieceTable(path, limit)
