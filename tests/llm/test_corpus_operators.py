@@ -101,7 +101,7 @@ def test_plans_place_the_whole_histogram_near_the_lower_bound(seed):
     random = np.random.default_rng(seed)
     histogram = {int(n): int(c) for n, c in zip(random.integers(1, 1001, 300), random.integers(1, 400, 300), strict=True)}
     least = max(sum(n * c for n, c in histogram.items()) / 1000, sum(c for n, c in histogram.items() if n > 500))
-    for made in (packing.plan(histogram, 1000), packing.grouped_plan(histogram, 1000, 64)):
+    for made in (packing.plan(histogram, 1000), packing.plan(histogram, 1000, 64)):
         placed = defaultdict(int)
         for count, lengths in made:
             assert count > 0 and sum(lengths) <= 1000
