@@ -4,10 +4,10 @@ MinHash signatures are cut into bands; texts that agree on a band share a
 bucket. Texts with the same n-grams are one vertex from the start, so copies
 cost nothing. A bucket is not expanded into all its pairs: its members are
 compared with a leader, on their full n-gram sets, and those that it links
-form one class. What may still link to another class goes on with more
-leaders, until every pair of a bucket is compared, in one class already, or
-ruled out because Jaccard distance obeys the triangle inequality. Links are
-counted afterwards, between all texts of a class.
+form one class. Jaccard distance obeys the triangle inequality, which rules out
+most of what is left; the rest is compared inside tasks, in parts of bounded
+size, and only links that join two classes become rows. Links are counted
+afterwards in the same way, between all texts of a class.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.llm.arrow_text import LEAN_BYTES, blocks, mix, utf8, words
@@ -30,7 +30,8 @@ THRESHOLD = 0.8
 RECALL = 0.995  # chance that a pair just at the threshold shares a band
 BAND_ROWS = 8
 BLOCK = 128  # n-gram sets compared at once
-MOST_BLOCKS = 32  # parts of a large class, and so copies of each of its n-gram sets
+PART_SETS = 1024  # n-gram sets in a part of a group, about; a task holds two parts
+PART_GRAMS = 1 << 22  # n-grams in a part, about
 
 
 def band_count(threshold: float = THRESHOLD, recall: float = RECALL, rows: int = BAND_ROWS) -> int:
@@ -90,7 +91,7 @@ def signatures(docs: DataFrame, text: str, key: str, n: int, bands: int, rows: i
 
 
 def ngram_sets(docs: DataFrame, text: str, n: int, wanted: DataFrame) -> DataFrame:
-    """``vertex`` and ``grams``, its n-gram set, of the texts whose vertex is in ``wanted``."""
+    """``vertex``, ``grams`` (its n-gram set) and ``size`` of the texts whose vertex is in ``wanted``."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", LEAN_BYTES):
             grams, split = ngrams(*utf8(block.column("text")), n)
@@ -98,9 +99,10 @@ def ngram_sets(docs: DataFrame, text: str, n: int, wanted: DataFrame) -> DataFra
             if len(filled):
                 ends = np.append(split[filled], split[-1])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(set_hash(grams, ends)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(grams.view(np.int32)))], names=["vertex", "grams"])
+                    pa.array(set_hash(grams, ends)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(grams.view(np.int32))),
+                    pa.array(np.diff(ends).astype(np.int32))], names=["vertex", "grams", "size"])
 
-    sets = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(collect, "vertex long, grams array<int>")
+    sets = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(collect, "vertex long, grams array<int>, size int")
     return maybe_member(sets, F.col("vertex"), wanted, wanted.count()).dropDuplicates(["vertex"])
 
 
@@ -129,35 +131,80 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray], width: int =
     return found
 
 
-def link_counts(labels: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """``vertex`` and ``count``: how many other sets of its class have a similarity of at least ``threshold`` with it.
+class Sets:
+    """The n-gram sets of two parts of a group, compared block by block."""
+
+    def __init__(self, table: pa.Table, threshold: float) -> None:
+        grams = table.column("grams").combine_chunks()
+        self.size, self.threshold = grams.value_lengths().to_numpy(), threshold
+        self.grams = np.split(grams.flatten().to_numpy(), np.cumsum(self.size)[:-1])
+        self.part, self.low, self.high = table.column("part").to_numpy(), table.column("low")[0].as_py(), table.column("high")[0].as_py()
+
+    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every pair of blocks once, as the rows of both."""
+        low, high = np.flatnonzero(self.part == self.low), np.flatnonzero(self.part == self.high)
+        for i in range(0, len(low), BLOCK):
+            for j in range(i if self.low == self.high else 0, len(high), BLOCK):
+                yield low[i: i + BLOCK], high[j: j + BLOCK]
+
+    def linked(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which sets of two blocks are different rows and similar enough."""
+        both = common_counts([self.grams[k] for k in a], [self.grams[k] for k in b])
+        return (both / (self.size[a][:, None] + self.size[b] - both) >= self.threshold) & (a[:, None] != b)
 
-    The sets of a class are dealt into parts, and two parts at a time are
-    compared inside a task, so that no pair becomes a row.
+
+def dealt_in_parts(members: DataFrame, group: str, sets: DataFrame) -> DataFrame:
+    """``members`` with their n-gram sets, once for every two parts of their ``group`` to be compared.
+
+    Rows marked ``inside`` are compared with the others only, not among
+    themselves, so a large class costs one pass for each part of the rest.
     """
+    def parts(chosen: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(chosen) / PART_SETS, F.sum(F.when(chosen, F.col("size"))) / PART_GRAMS)).cast("int")
+
+    sized = members.join(sets.select("vertex", "size"), "vertex")
+    counts = sized.groupBy(group).agg(parts(~F.col("inside")).alias("open"), parts(F.col("inside")).alias("closed"))
+    place = F.when(F.col("inside"), F.col("open") + F.pmod(F.xxhash64("vertex"), "closed")).otherwise(F.pmod(F.xxhash64("vertex"), "open"))
+    others = F.when(F.col("inside"), F.col("open")).otherwise(F.col("open") + F.col("closed"))
+    dealt = members.join(counts, group).select(group, "vertex", "label", place.cast("int").alias("part"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
+    return dealt.join(sets, "vertex").select(
+        group, "vertex", "label", "grams", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+
+def joining_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) between the classes (``label``) of similar ``members`` of a ``bucket``, no more than it takes to join them."""
     def compare(table: pa.Table) -> pa.Table:
-        part, size = table.column("part").to_numpy(), table.column("grams").combine_chunks().value_lengths().to_numpy()
-        grams = np.split(table.column("grams").combine_chunks().flatten().to_numpy(), np.cumsum(size)[:-1])
-        count = np.zeros(len(part), np.int64)
-        one = part.min() == part.max()
-        low, high = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
-        if one and table.column("high")[0].as_py() != table.column("low")[0].as_py():
-            low = low[:0]  # the other part is empty
-        for i in range(0, len(low), BLOCK):
-            for j in range(i if one else 0, len(high), BLOCK):
-                a, b = low[i: i + BLOCK], high[j: j + BLOCK]
-                both = common_counts([grams[k] for k in a], [grams[k] for k in b])
-                linked = (both / (size[a][:, None] + size[b] - both) >= threshold) & (a[:, None] != b)
-                count[a] += linked.sum(axis=1)
-                if not one or i != j:
-                    count[b] += linked.sum(axis=0)
+        sets = Sets(table, threshold)
+        classes, own = np.unique(table.column("label").to_numpy(), return_inverse=True)
+        root, links = np.arange(len(classes)), []
+        for a, b in sets.blocks():
+            if len(np.unique(root[own[np.append(a, b)]])) == 1:
+                continue  # one class already
+            i, j = np.nonzero(sets.linked(a, b))
+            for x, y in set(zip(own[a[i]].tolist(), own[b[j]].tolist(), strict=True)):
+                if root[x] != root[y]:
+                    links.append((x, y))
+                    root[root == root[y]] = root[x]
+        ends = classes[np.array(links, np.int64).reshape(-1, 2)]
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    return dealt_in_parts(members, "bucket", sets).groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
+def link_counts(labels: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``vertex`` and ``count``: how many other sets of its class have a similarity of at least ``threshold`` with it."""
+    def compare(table: pa.Table) -> pa.Table:
+        sets, count = Sets(table, threshold), np.zeros(len(table), np.int64)
+        for a, b in sets.blocks():
+            linked = sets.linked(a, b)
+            count[a] += linked.sum(axis=1)
+            if a[0] != b[0]:
+                count[b] += linked.sum(axis=0)
         return pa.table({"vertex": table.column("vertex"), "count": count})
 
-    parts = labels.groupBy("label").agg(F.least(F.ceil(F.count("*") / BLOCK), F.lit(MOST_BLOCKS)).cast("int").alias("parts"))
-    dealt = labels.join(parts, "label").select("label", "vertex", F.pmod(F.xxhash64("vertex"), "parts").cast("int").alias("part"), F.explode(
-        F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).join(sets, "vertex")
-    pairs = dealt.select("label", "vertex", "grams", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    return pairs.groupBy("label", "low", "high").applyInArrow(compare, "vertex long, count long").groupBy("vertex").agg(F.sum("count").alias("count"))
+    members = labels.select("vertex", "label", F.col("label").alias("class"), F.lit(False).alias("inside"))
+    pairs = dealt_in_parts(members, "class", sets)
+    return pairs.groupBy("class", "low", "high").applyInArrow(compare, "vertex long, count long").groupBy("vertex").agg(F.sum("count").alias("count"))
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = THRESHOLD,
@@ -181,34 +228,19 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     members = stored(buckets.join(leaders, "bucket").distinct(), "bucket-members")
     sets = stored(ngram_sets(docs, text, n, members.select("vertex").distinct()), "ngram-sets")
 
-    # First round: every member against the leader of its bucket.
+    # Every member against the leader of its bucket.
     tested = stored(similarity(members.filter("vertex != leader").select(F.col("leader").alias("a"), F.col("vertex").alias("b")).distinct(), sets), "tested-pairs")
-    links = tested.filter(F.col("similarity") >= threshold).select("a", "b")
-    labels = _labels(links)
+    labels = _labels(tested.filter(F.col("similarity") >= threshold).select("a", "b"))
     distance = tested.select(F.col("a").alias("leader"), F.col("b").alias("vertex"), (1 - F.col("similarity")).alias("distance"))
     rest = _split(members.join(distance, ["leader", "vertex"]), labels)
-    nearest = rest.filter("not inside").groupBy("bucket").agg(F.min("distance").alias("nearest"))
+
+    # Members outside the leader's class against all that are near enough to link.
+    outside = rest.filter("not inside").groupBy("bucket").agg(F.min("distance").alias("nearest"))
     may_link = ~F.col("inside") | (F.col("distance") >= F.col("nearest") - (1 - threshold) - 1e-9)
-    rest = stored(rest.join(nearest, "bucket").filter(may_link).drop("distance", "nearest"), "open-members")
-
-    # Further rounds: members outside the leader's class lead in turn, four times as many each round.
-    lead = 1
-    while not rest.isEmpty():
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("vertex"))
-        leading = stored(rest.filter("not inside").withColumn("place", place).filter(F.col("place") <= lead).select(
-            "bucket", F.col("vertex").alias("a"), F.col("label").alias("a_label")), "leading-members")
-        pairs = rest.join(leading, "bucket").filter("label != a_label").select(F.least("a", "vertex").alias("a"), F.greatest("a", "vertex").alias("b")).distinct()
-        found = stored(similarity(pairs.join(tested, ["a", "b"], "left_anti"), sets), "tested-pairs")
-        tested = tested.unionByName(found)
-        linked = found.filter(F.col("similarity") >= threshold).select("a", "b")
-        if not linked.isEmpty():
-            links = links.unionByName(linked)
-            labels = _labels(links)
-        led = leading.select("bucket", F.col("a").alias("vertex"))
-        left = stored(_split(rest.select("bucket", "vertex", "leader").join(led, ["bucket", "vertex"], "left_anti"), labels), "open-members")
-        several = left.groupBy("bucket").agg(F.min("inside").alias("done"), F.count("*").alias("size")).filter("not done and size > 1")
-        rest = left.join(several, "bucket", "left_semi")
-        lead *= 4
+    rest = rest.join(outside, "bucket").filter(may_link).select("bucket", "vertex", "label", "inside")
+    several = rest.groupBy("bucket").agg(F.count_distinct("label").alias("classes")).filter("classes > 1")
+    joined = stored(joining_links(stored(rest.join(several, "bucket", "left_semi"), "open-members"), sets, threshold), "joining-links")
+    labels = stored(_relabelled(labels, _labels(joined)), "labels")
 
     placed = signed.select("key", "row", "vertex").join(labels, "vertex", "left").withColumn("class", F.coalesce("label", "vertex"))
     if count_links:
@@ -229,6 +261,13 @@ def _labels(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.explode(F.array("a", "b")).alias("vertex")), links, "vertex", "a", "b").withColumnRenamed("component", "label")
 
 
+def _relabelled(labels: DataFrame, moved: DataFrame) -> DataFrame:
+    """``labels`` after classes were joined: ``moved`` holds the new label of the vertex that named each of them."""
+    known = labels.unionByName(moved.select("vertex", F.col("vertex").alias("label"))).distinct()
+    return known.join(moved.select(F.col("vertex").alias("label"), F.col("label").alias("new")), "label", "left").select(
+        "vertex", F.coalesce("new", "label").alias("label"))
+
+
 def _split(members: DataFrame, labels: DataFrame) -> DataFrame:
     """``members`` with their class ``label`` and whether it is that of their leader (``inside``).
 

@@ -159,14 +159,38 @@ def test_near_duplicate_classes_equal_brute_force(spark, texts):
     assert {r["doc_id"]: r["n_links"] for r in rows} == {i: sum(a != b and len(a & b) >= 0.8 * len(a | b) for b in others) for i, a in enumerate(sets)}
 
 
-@pytest.mark.parametrize("most", [2, 32])
-def test_links_of_a_large_class_equal_brute_force(spark, monkeypatch, most):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
-    monkeypatch.setattr(near_duplicates, "MOST_BLOCKS", most)
+@pytest.mark.parametrize("part", [{"PART_SETS": 9}, {}])
+def test_classes_of_a_bucket_are_joined_by_few_links(spark, monkeypatch, part):
+    for name, value in part.items():
+        monkeypatch.setattr(near_duplicates, name, value)
+    random = np.random.default_rng(6)
+    sets = [np.unique(np.append(random.integers(0, 1 << 20, 4 + i % 5), np.arange(20) + 100 * (i % 7))).astype(np.int32) for i in range(90)]
+    label = [0 if i % 7 == 0 else i for i in range(90)]  # every seventh is in the leader's class already
+    schema = "bucket long, vertex long, label long, inside boolean, grams array<int>, size int"
+    rows = spark.createDataFrame([(1, i, label[i], label[i] == 0, s.tolist(), len(s)) for i, s in enumerate(sets)], schema)
+    links = near_duplicates.joining_links(rows.drop("grams", "size"), rows.select("vertex", "grams", "size"), 0.6).collect()
+
+    def joined(pairs):
+        found = list(label)
+        for a, b in pairs:
+            found = [min(found[a], found[b]) if x in (found[a], found[b]) else x for x in found]
+        return found
+
+    similar = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+               if (label[i] or label[j]) and len(np.intersect1d(a, b)) >= 0.6 * len(np.union1d(a, b))]
+    assert joined(links) == joined(similar) != label
+    if not part:  # one task: as few links as can join the classes
+        assert len(links) == len(set(label)) - len(set(joined(similar)))
+
+
+@pytest.mark.parametrize("part", [{"PART_SETS": 9}, {"PART_GRAMS": 700}, {}])
+def test_links_of_a_large_class_equal_brute_force(spark, monkeypatch, part):
+    for name, value in part.items():
+        monkeypatch.setattr(near_duplicates, name, value)
     random = np.random.default_rng(5)
-    sets = [np.setdiff1d(np.arange(60), random.integers(0, 60, i % 9)).astype(np.int32) for i in range(80)]
-    rows = spark.createDataFrame([(i, i % 3 == 0, s.tolist()) for i, s in enumerate(sets)], "vertex long, label boolean, grams array<int>")
-    found = near_duplicates.link_counts(rows.select("vertex", F.col("label").cast("long")), rows.select("vertex", "grams"), 0.9).collect()
+    sets = [np.setdiff1d(np.arange(60), random.integers(0, 60, i % 9)).astype(np.int32) for i in range(300)]
+    rows = spark.createDataFrame([(i, i % 3 == 0, s.tolist(), len(s)) for i, s in enumerate(sets)], "vertex long, label boolean, grams array<int>, size int")
+    found = near_duplicates.link_counts(rows.select("vertex", F.col("label").cast("long")), rows.select("vertex", "grams", "size"), 0.9).collect()
     assert {r["vertex"]: r["count"] for r in found} == {
         i: sum(i != j and (i % 3 == 0) == (j % 3 == 0) and len(np.intersect1d(a, b)) >= 0.9 * len(np.union1d(a, b)) for j, b in enumerate(sets))
         for i, a in enumerate(sets)}
