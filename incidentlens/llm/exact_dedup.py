@@ -127,10 +127,10 @@ def drop_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     same = duplicate_groups(docs, text, key).filter((F.col("group_size") > 1) & F.col(key).isNotNull())
     same.groupBy(key, "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).filter("not kept or rows > 1").write.parquet(path)
     found = spark.read.schema(f"{key} {docs.schema[key].dataType.simpleString()}, text_sha256 string, kept boolean, rows long").parquet(path)
-    found = found.withColumnsRenamed({key: "_key", "text_sha256": "_sha"})
-    sha = F.sha2(normalised(docs[text]), 256)
     if found.filter("rows > 1").isEmpty():  # keys are unique: no need to look at the texts again
-        return docs.join(found, docs[key] == F.col("_key"), "left_anti")
-    others = docs.join(found, (docs[key] == F.col("_key")) & (sha == F.col("_sha")), "left_anti")
-    repeated = docs.join(found.filter("kept"), (docs[key] == F.col("_key")) & (sha == F.col("_sha")), "left_semi")
-    return others.unionAll(repeated.withColumn("_sha", F.sha2(normalised(F.col(text)), 256)).dropDuplicates([key, "_sha"]).drop("_sha"))
+        return docs.join(found.select(key), key, "left_anti").select(*docs.columns)
+    same_row = (docs[key] == found[key]) & (F.sha2(normalised(docs[text]), 256) == found["text_sha256"])
+    others = docs.join(found, same_row, "left_anti")
+    repeated = docs.join(found.filter("kept"), same_row, "left_semi")
+    digest = "_" * (1 + max(map(len, docs.columns)))  # no column of docs has this name
+    return others.unionAll(repeated.withColumn(digest, F.sha2(normalised(F.col(text)), 256)).dropDuplicates([key, digest]).drop(digest))

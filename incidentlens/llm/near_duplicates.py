@@ -284,5 +284,6 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
 
     Rows that repeat the key of the document that stays all stay.
     """
-    gone = near_duplicate_classes(docs, text, key, threshold, count_links=False).filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max("kept").alias("kept"))
-    return docs.join(gone.filter("not kept"), docs[key] == F.col("_key"), "left_anti")
+    classes = near_duplicate_classes(docs, text, key, threshold, count_links=False)
+    gone = classes.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max("kept").alias("kept")).filter("not kept").select(key)
+    return docs.join(gone, key, "left_anti").select(*docs.columns)

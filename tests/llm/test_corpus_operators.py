@@ -130,6 +130,17 @@ def test_repeated_rows_leave_one_and_empty_tables_none(spark):
     assert language.identify(none, language.train(none.withColumn("lang", F.lit("x")))).count() == 0
 
 
+@pytest.mark.parametrize("repeated", [False, True])
+def test_removal_keeps_other_columns_whatever_their_names(spark, repeated):
+    names = "_key string, _sha string, text string, doc_id long, kept boolean, text_sha256 string, rows int, label long"
+    rows = [("k", "s", t, i, False, "x", 7, 5) for i, t in enumerate(["a b c", "a  b c", "d e", None, ""])]
+    docs = spark.createDataFrame([*rows, *rows[:1] * repeated], names)
+    assert sorted(map(tuple, exact_dedup.drop_duplicates(docs).collect()), key=lambda r: r[3]) == [rows[0], rows[2], rows[3]]
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=lambda r: r[3]) == [*rows[:1] * (1 + repeated), *rows[2:]]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 5000])
 def test_golomb_codes_round_trip(n):
     values = np.unique(np.random.default_rng(n).integers(0, 2**64 - 1, n, dtype=np.uint64))
