@@ -1,21 +1,15 @@
-"""Point-in-polygon join of report points to census tracts on a uniform grid.
+"""Point-in-polygon join of report points to census tracts on grids of cells.
 
 Spark has no spatial predicate, so the join is written as an equi-join on a
 grid cell followed by an exact test (a partition-based spatial join in the
 style of Patel and DeWitt, 1996, with an even-odd crossing test).
 
-The index is built once from the tract layer, which is small and does not
-grow with the feed:
-
-* The plane is cut into square cells of side ``1 / scale`` degrees, where
-  ``scale`` is a power of two so ``floor(x * scale)`` is exact.
-* A cell that no ring of a polygon passes through lies wholly inside or wholly
-  outside that polygon; the cell centre decides which. Such *full* cells need
-  no test at all.
-* A cell that a ring may pass through is a *boundary* cell. It carries, polygon
-  by polygon since those of one tract may overlap, the edges that cross the cell's horizontal band at or right of the
-  cell, which is every edge a point in the cell can lie on or whose crossing
-  with a ray cast to the right can matter.
+The index is built once from the tract layer, which does not grow with the
+feed. Every tract is cut into cells (see ``tract_cells``): those wholly inside
+it need no test, the others carry the few edges that touch them. Cells have
+sides of ``2 ** -level`` degrees, so ``floor(x * 2 ** level)`` is exact. A layer
+of similar tracts has one level; where tiny and huge tracts meet there are
+more, and a point looks up one cell of each.
 
 Each report point finds its candidate (cell, tract) rows by hash join on the
 cell key; only points in boundary cells run the exact test. The index is
@@ -25,22 +19,26 @@ broadcast when its size is proven small and shuffled by cell key otherwise.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from incidentlens.operators.tract_cells import MOST_EDGES, tract_cells
+from incidentlens.session import ship_package
 
 # Byte budget for shipping the index to every executor. A city's tract layer
 # needs a few megabytes; past this bound (a national layer, say) the join
 # shuffles both sides on the cell key instead.
 INDEX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Target number of cells across a typical tract, and a bound on the cells of
-# all tract bounding boxes together.
-CELLS_PER_TRACT = 12
-MAX_INDEX_CELLS = 20_000_000
 
-EDGE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("ax", "ay", "bx", "by")])
+EDGE = pa.struct([(name, pa.float64()) for name in ("ax", "ay", "bx", "by")])
+REGION = pa.struct([("edges", pa.list_(EDGE)), ("heights", pa.list_(pa.float64())), ("inside", pa.bool_())])
+CELLS = """FID long, level int, cx long, cy long,
+    polygons array<struct<edges: array<struct<ax: double, ay: double, bx: double, by: double>>, heights: array<double>, inside: boolean>>"""
 
 
 def closed_rings(tracts: DataFrame) -> DataFrame:
@@ -98,11 +96,11 @@ def crosses_right(e: Column, x: Column, y: Column) -> Column:
     return ((e["ay"] > y) != (e["by"] > y)) & ((cross(e, x, y) > 0) == (e["by"] > e["ay"]))
 
 
-def point_in_edges(edges: Column, x: Column, y: Column) -> Column:
-    """Even-odd membership of a point in the region bounded by ``edges``, boundary included."""
-    touches = F.exists(edges, lambda e: on_edge(e, x, y))
-    parity = F.aggregate(edges, F.lit(False), lambda acc, e: acc != crosses_right(e, x, y))
-    return touches | parity
+def in_region(region: Column, x: Column, y: Column) -> Column:
+    """Even-odd membership of a point in a polygon, boundary included, by what its cell keeps of that polygon."""
+    touches = F.exists(region["edges"], lambda e: on_edge(e, x, y))
+    crossed = F.aggregate(region["edges"], region["inside"], lambda odd, e: odd != crosses_right(e, x, y))
+    return touches | F.aggregate(region["heights"], crossed, lambda odd, height: odd != (height > y))
 
 
 def explode_cells(df: DataFrame, *keep: str) -> DataFrame:
@@ -111,28 +109,24 @@ def explode_cells(df: DataFrame, *keep: str) -> DataFrame:
     return xs.select(*keep, "cx", F.explode(F.sequence("y0", "y1")).alias("cy"))
 
 
-def default_scale(tracts: DataFrame, max_cells: int = MAX_INDEX_CELLS) -> float:
-    """Cells per degree: a power of two giving about ``CELLS_PER_TRACT`` cells across a median tract.
+def cut_tracts(tracts: DataFrame, level: int | None = None, most_edges: int = MOST_EDGES) -> DataFrame:
+    """The cells of every tract: FID, level, cx, cy and polygons, which are null where the tract covers the cell."""
+    ship_package(tracts.sparkSession)
 
-    The scale is lowered (halved) until the bounding boxes of all tracts
-    together span at most ``max_cells`` cells, so a layer with a few very
-    large tracts cannot blow up the index.
-    """
-    vx = F.explode(F.flatten(F.flatten("geometry")))
-    pts = tracts.select("FID", vx.alias("v"))
-    boxes = pts.groupBy("FID").agg(
-        (F.max("v.x") - F.min("v.x")).alias("w"),
-        (F.max("v.y") - F.min("v.y")).alias("h"),
-    )
-    row = boxes.agg(F.percentile(F.greatest("w", "h"), 0.5).alias("m")).first()
-    extent = row["m"] if row and row["m"] else 1.0
-    scale = float(2 ** round(math.log2(CELLS_PER_TRACT / extent)))
-    while scale > 2.0 ** -10:
-        cells = boxes.agg(F.sum((F.col("w") * scale + 2) * (F.col("h") * scale + 2)).alias("c")).first()["c"] or 0
-        if cells <= max_cells:
-            break
-        scale /= 2
-    return scale
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fid, polygons in zip(batch.column("FID").to_pylist(), batch.column("polygons"), strict=True):
+                edges = [np.stack([column.to_numpy() for column in p.values.flatten()], axis=1) for p in polygons.values]
+                found = list(tract_cells(edges, level, most_edges))
+                held = [regions and [{"edges": [tuple(e) for e in r.edges.tolist()], "heights": r.heights.tolist(), "inside": r.inside}
+                                     for r in regions] for *_, regions in found]
+                place = [pa.array([cell[i] for cell in found], kind) for i, kind in enumerate((pa.int32(), pa.int64(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays([pa.array([fid] * len(found), pa.int64()), *place, pa.array(held, pa.list_(REGION))],
+                                                 names=["FID", "level", "cx", "cy", "polygons"])
+
+    finite = F.abs("ax") + F.abs("ay") + F.abs("bx") + F.abs("by") < float("inf")
+    polygons = tract_edges(tracts).filter(finite).groupBy("FID", "part").agg(F.collect_list(F.struct("ax", "ay", "bx", "by")).alias("edges"))
+    return polygons.groupBy("FID").agg(F.collect_list("edges").alias("polygons")).mapInArrow(cut, CELLS)
 
 
 @dataclass
@@ -140,7 +134,7 @@ class TractIndex:
     """Grid index of a tract layer; see the module docstring."""
 
     cells: DataFrame
-    scale: float
+    levels: list[int]
     rows: int
     edge_count: int
 
@@ -149,64 +143,29 @@ class TractIndex:
         return self.rows * 96 + self.edge_count * 48
 
     @classmethod
-    def build(cls, tracts: DataFrame, scale: float | None = None) -> "TractIndex":
-        """Build and materialise the index of ``tracts`` (FID, GEOID10, Name, geometry)."""
-        tracts = tracts.select("FID", "GEOID10", "Name", "geometry")
-        scale = float(scale or default_scale(tracts))
-        s = F.lit(scale)
-        edges = tract_edges(tracts).withColumns(
-            {
-                "x0": F.floor(F.least("ax", "bx") * s),
-                "x1": F.floor(F.greatest("ax", "bx") * s),
-                "y0": F.floor(F.least("ay", "by") * s),
-                "y1": F.floor(F.greatest("ay", "by") * s),
-                "edge": F.struct("ax", "ay", "bx", "by"),
-            }
-        )
-        # Edges of each polygon per horizontal band of cells.
-        bands = (
-            edges.select("FID", "part", F.explode(F.sequence("y0", "y1")).alias("cy"), "edge")
-            .groupBy("FID", "part", "cy")
-            .agg(F.collect_list("edge").alias("band_edges"))
-        )
-        # Cells a ring may pass through: the cells of each edge's bounding box.
-        boundary = explode_cells(edges, "FID", "part").distinct()
-        # Every cell of each polygon's bounding box.
-        boxes = edges.groupBy("FID", "part").agg(
-            F.min("x0").alias("x0"), F.max("x1").alias("x1"), F.min("y0").alias("y0"), F.max("y1").alias("y1")
-        )
-        box_cells = explode_cells(boxes, "FID", "part")
-        centre_x = (F.col("cx") + 0.5) / s
-        centre_y = (F.col("cy") + 0.5) / s
-        full = (
-            box_cells.join(boundary, ["FID", "part", "cx", "cy"], "left_anti")
-            .join(bands, ["FID", "part", "cy"])
-            .filter(point_in_edges(F.col("band_edges"), centre_x, centre_y))
-            .select("FID", "cx", "cy", F.lit(None).cast(T.ArrayType(EDGE)).alias("edges"))
-        )
-        cell_x0 = F.col("cx") / s
-        partial = boundary.join(bands, ["FID", "part", "cy"]).select(
-            "FID",
-            "cx",
-            "cy",
-            F.filter("band_edges", lambda e: F.greatest(e["ax"], e["bx"]) >= cell_x0).alias("edges"),
-        )
-        # A cell inside any polygon of a tract is inside the tract and needs no edges.
-        covered = F.count("edges") < F.count("*")
-        per_tract = full.unionByName(partial).groupBy("FID", "cx", "cy").agg(F.when(~covered, F.collect_list("edges")).alias("polygons"))
+    def build(cls, tracts: DataFrame, scale: float | None = None, most_edges: int = MOST_EDGES) -> "TractIndex":
+        """Build and materialise the index of ``tracts`` (FID, GEOID10, Name, geometry).
+
+        Every tract starts with cells that suit its size, or with ``scale``
+        cells per degree, a power of two.
+        """
         attrs = tracts.select("FID", "GEOID10", "Name")
-        cells = per_tract.join(F.broadcast(attrs), "FID").persist()
-        stats = cells.agg(F.count("*").alias("rows"), F.sum(F.coalesce(F.size(F.flatten("polygons")), F.lit(0))).alias("edges")).first()
-        return cls(cells=cells, scale=scale, rows=int(stats["rows"]), edge_count=int(stats["edges"] or 0))
+        cells = cut_tracts(tracts, None if scale is None else round(math.log2(scale)), most_edges)
+        cells = cells.join(attrs, "FID").persist()
+        edges = F.aggregate("polygons", F.lit(0), lambda n, p: n + F.size(p["edges"]) + F.size(p["heights"]))
+        levels = cells.groupBy("level").agg(F.count("*").alias("rows"), F.sum(edges).alias("edges")).collect()
+        return cls(cells, sorted(r["level"] for r in levels), sum(r["rows"] for r in levels), sum(r["edges"] or 0 for r in levels))
 
     def candidates(self, points: DataFrame, x: str, y: str, how: str = "inner") -> DataFrame:
-        """Points joined to the index rows of their cell (before the exact test)."""
-        s = F.lit(self.scale)
-        keyed = points.withColumns({"__cx": F.floor(F.col(x) * s), "__cy": F.floor(F.col(y) * s)})
-        cells = self.cells.withColumnsRenamed({"cx": "__cx", "cy": "__cy", "polygons": "__polygons"})
+        """Points joined to the index rows of their cells (before the exact test)."""
+        levels = self.levels or [0]
+        keyed = points.withColumn("__level", F.explode(F.array(*map(F.lit, levels))) if len(levels) > 1 else F.lit(levels[0]))
+        scale = F.pow(F.lit(2.0), "__level")
+        keyed = keyed.withColumns({"__cx": F.floor(F.col(x) * scale), "__cy": F.floor(F.col(y) * scale)})
+        cells = self.cells.withColumnsRenamed({"level": "__level", "cx": "__cx", "cy": "__cy", "polygons": "__polygons"})
         if self.approx_bytes <= INDEX_BROADCAST_BYTES:
             cells = F.broadcast(cells)
-        return keyed.join(cells, ["__cx", "__cy"], how)
+        return keyed.join(cells, ["__level", "__cx", "__cy"], how)
 
     def locate(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Inner join of points to every tract containing or touching them.
@@ -214,13 +173,13 @@ class TractIndex:
         Adds FID, GEOID10 and Name. Null coordinates find no cell and drop.
         """
         joined = self.candidates(points, x, y)
-        inside = F.col("__polygons").isNull() | F.exists("__polygons", lambda edges: point_in_edges(edges, F.col(x), F.col(y)))
-        return joined.filter(inside).drop("__cx", "__cy", "__polygons")
+        inside = F.col("__polygons").isNull() | F.exists("__polygons", lambda region: in_region(region, F.col(x), F.col(y)))
+        return joined.filter(inside).drop("__level", "__cx", "__cy", "__polygons")
 
     def outside(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Rows of ``points``, which are distinct in ``x`` and ``y``, that no tract contains or touches."""
         inside = F.col("FID").isNotNull() & (
-            F.col("__polygons").isNull() | F.exists("__polygons", lambda edges: point_in_edges(edges, F.col(x), F.col(y))))
+            F.col("__polygons").isNull() | F.exists("__polygons", lambda region: in_region(region, F.col(x), F.col(y))))
         others = [c for c in points.columns if c not in (x, y)]
         found = self.candidates(points, x, y, "left").groupBy(x, y).agg(
             F.bool_or(inside).alias("__inside"), *(F.first(c).alias(c) for c in others))

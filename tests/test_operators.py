@@ -119,6 +119,62 @@ def test_overlapping_polygons_and_an_island_in_a_hole(spark):
         assert sorted(got) == sorted(inside), scale
 
 
+def _star(random, x, y, size, corners):
+    """A closed ring of made-up corners around (x, y)."""
+    angles = np.sort(random.uniform(0, 2 * np.pi, corners))
+    away = size * random.uniform(0.3, 1.0, corners)
+    ring = [{"x": float(x + a), "y": float(y + b)} for a, b in zip(away * np.cos(angles), away * np.sin(angles), strict=True)]
+    return [*ring, ring[0]]
+
+
+def _inside(ring, x, y):
+    """Even-odd test of one point against all edges of a ring."""
+    odd = False
+    for a, b in zip(ring, ring[1:], strict=False):
+        if (a["y"] > y) != (b["y"] > y):
+            odd ^= x < a["x"] + (y - a["y"]) * (b["x"] - a["x"]) / (b["y"] - a["y"])
+    return odd
+
+
+def test_tiny_and_huge_tracts_keep_cells_small(spark):
+    random = np.random.default_rng(3)
+    # A country-sized tract with a dense boundary, and tiny ones within it and along its edge.
+    rings = [_star(random, 0, 0, 40, 3000)]
+    rings += [_star(random, *random.uniform(-30, 30, 2), 0.002, 40) for _ in range(20)]
+    rings += [_star(random, rings[0][i]["x"], rings[0][i]["y"], 0.05, 9) for i in range(0, 3000, 300)]
+    tracts = spark.createDataFrame(
+        [(i, str(i), str(i), [[ring]]) for i, ring in enumerate(rings)],
+        "FID bigint, GEOID10 string, Name string, geometry array<array<array<struct<x:double,y:double>>>>",
+    )
+    points = [tuple(map(float, random.uniform(-41, 41, 2))) for _ in range(300)]
+    points += [(ring[0]["x"] + float(a), ring[0]["y"] + float(b)) for ring in rings[1:] for a, b in random.normal(0, 0.002, (12, 2))]
+    index = TractIndex.build(tracts)
+    got = sorted((r["x"], r["y"], r["FID"]) for r in index.locate(spark.createDataFrame(points, "x double, y double"), "x", "y").collect())
+    assert got == sorted((x, y, i) for x, y in points for i, ring in enumerate(rings) if _inside(ring, x, y))
+    assert len(index.levels) > 1
+    kept = index.cells.selectExpr("explode(polygons) AS p").selectExpr("size(p.edges) AS edges", "size(p.heights) AS heights")
+    most = kept.agg(F.max("edges"), F.max("heights")).first()
+    assert most[0] <= 32 and most[1] <= 32
+    assert index.rows < 60_000
+
+
+@pytest.mark.parametrize("most_edges", [1, 4, 1000])
+def test_cells_of_any_size_give_the_same_tracts(spark, most_edges):
+    # Corners on whole numbers lie on the borders of cells.
+    comb = [(0, 0), (8, 0), (8, 5), (7, 5), (7, 1), (6, 1), (6, 5), (5, 5), (5, 1), (4, 1), (4, 5), (3, 5), (3, 1), (2, 1), (2, 5), (0, 5), (0, 0)]
+    ring = [{"x": float(x), "y": float(y)} for x, y in comb]
+    tracts = spark.createDataFrame(
+        [(1, "A", "a", [[ring]])],
+        "FID bigint, GEOID10 string, Name string, geometry array<array<array<struct<x:double,y:double>>>>",
+    )
+    points = [(x / 4, y / 4) for x in range(-2, 36) for y in range(-2, 24)]
+    on = {(x, y) for x, y in points for (a, b), (c, d) in zip(comb, comb[1:], strict=False)
+          if min(a, c) <= x <= max(a, c) and min(b, d) <= y <= max(b, d)}
+    index = TractIndex.build(tracts, scale=0.125, most_edges=most_edges)
+    got = [(r["x"], r["y"]) for r in index.locate(spark.createDataFrame(points, "x double, y double"), "x", "y").collect()]
+    assert sorted(got) == sorted(p for p in points if p in on or _inside(ring, *p))
+
+
 def test_centred_row_mean(spark):
     days = [dt.date(2020, 1, 1) + dt.timedelta(days=2 * i) for i in range(16)]
     df = spark.createDataFrame([(d, i + 1) for i, d in enumerate(days)], "DATE date, n bigint")
