@@ -16,8 +16,14 @@ from incidentlens.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language: null texts and texts without a letter."""
-    found = language.identify(docs, language.train(docs))
+    """Drop documents without any language: null texts and texts without a letter.
+
+    Where no document has a language to learn from, all texts with a letter stay.
+    """
+    model = language.train(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
