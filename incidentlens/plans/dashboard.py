@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from incidentlens import config
 from incidentlens.functions.text import level_position, null_safe_isin
 from incidentlens.operators import reshape
-from incidentlens.operators.joins import checked_broadcast
 from incidentlens.operators.ranking import centred_row_mean, share_of_total, top_k_with_ties
 from incidentlens.sources.tables import SOURCE_FILE, SOURCE_ROW
 
@@ -130,10 +129,10 @@ def tract_counts(view: DataFrame, tracts: DataFrame) -> DataFrame:
     """Rows per tract with the tract's FID, Name and polygon; tracts without rows are absent.
 
     Counts are aggregated before the join so only one row per tract meets
-    the polygons.
+    the polygons. The planner broadcasts the polygons where their bytes allow it.
     """
     counts = counts_by(view, "GEOID10").withColumn("GEOID10", F.col("GEOID10").cast("string"))
-    shapes = checked_broadcast(tracts.select("GEOID10", "FID", "Name", "geometry"), max_rows=1_000_000)
+    shapes = tracts.select("GEOID10", "FID", "Name", "geometry")
     joined = counts.join(shapes, "GEOID10", "left").select("GEOID10", "n", "FID", "Name", "geometry")
     return joined.withMetadata("geometry", {"crs": "EPSG:4326"})
 
