@@ -62,6 +62,17 @@ def test_merge_stream_equals_batch_current_state(spark, sf001):
     assert spark_rows(again) == spark_rows(got)
 
 
+def test_merge_state_stays_in_few_parts_when_numbers_scatter(spark):
+    base = tempfile.mkdtemp(prefix="scattered-")
+    for i in range(5):  # made-up reports, whose numbers lie far apart in every extract
+        rows = [(f"I{1_000_000 * k + i % 4}", 1, *[None] * 9, datetime(2020, 1, i + 1)) for k in range(60)]
+        spark.createDataFrame(rows, REPORTS_SCHEMA).coalesce(1).write.parquet(f"{base}/feed/extract={i}")
+    got = pipelines.run_merge_extracts(spark, f"{base}/feed/extract=*", f"{base}/state", f"{base}/ckpt", block=1)
+    assert got.count() == 240
+    folders = [path for path, _, files in os.walk(f"{base}/state/reports") if any(f.endswith(".parquet") for f in files)]
+    assert len(folders) <= 5
+
+
 def test_alerts_come_once_when_hours_close_despite_a_future_date(spark, sf001):
     t = Tables(spark, sf001)
     index = jobs.tract_index(spark, sf001)
