@@ -100,8 +100,8 @@ SOURCES = ("incident_reports", "offense_codes", "crime_classes", "tracts")
 def _materialized(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The prepared table of ``kind`` for ``data_dir``, written once per application and state of the source files.
 
-    Dashboards and reports read this Parquet table (partitioned by YEAR)
-    instead of re-parsing the raw feed for every output. New or replaced
+    Dashboards and reports read this Parquet table instead of re-parsing the
+    raw feed for every output. New or replaced
     source files lead to a new table.
     """
     stamp = session.input_stamp(spark, *(f"{data_dir}/{name}.parquet" for name in SOURCES))

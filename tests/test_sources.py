@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from incidentlens import config, jobs
 from incidentlens.functions.geometry import make_point, points_to_xy
 from incidentlens.operators.reshape import dense_grid, wide_grid
+from incidentlens.plans import prepare
 from incidentlens.sources import csv_export, layers
 from incidentlens.sources.csv_reports import read_reports_csv
 
@@ -78,6 +79,13 @@ def test_csv_export_round_trip_keeps_ids_as_text(spark, sf001):
     assert spark_rows(back) == spark_rows(want)
 
 
+def test_incidents_are_written_without_moving_rows(spark, tmp_path):
+    years = spark.range(0, 1000, numPartitions=3).select("id", (F.col("id") % 10 + 2015).cast("int").alias("YEAR"), F.spark_partition_id().alias("task"))
+    prepare.write_incidents(years, str(tmp_path / "out"))
+    files = spark.read.parquet(str(tmp_path / "out")).groupBy(F.input_file_name()).agg(F.countDistinct("task").alias("tasks")).collect()
+    assert [r["tasks"] for r in files] == [1, 1, 1]
+
+
 def test_csv_export_keeps_spaces_around_values(spark, sf001, tmp_path):
     named = jobs.incidents(spark, sf001).limit(3).withColumn("Name", F.lit("  padded name "))
     csv_export.write_incidents_csv(named, str(tmp_path / "out"))
