@@ -39,6 +39,9 @@ EXPORT_SCHEMA = T.StructType(
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": "",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Fields may hold line breaks, so a file is read by one task; this keeps it below about 100 MB.
+ROWS_PER_FILE = 500_000
+
 
 def export_columns(incidents: DataFrame) -> DataFrame:
     """The export layout: X, Y, the date as ``yyyy-MM-dd`` text in ``d1``, then the other columns."""
@@ -51,9 +54,9 @@ def export_columns(incidents: DataFrame) -> DataFrame:
     return incidents.select(*cols)
 
 
-def write_incidents_csv(incidents: DataFrame, folder: str) -> None:
+def write_incidents_csv(incidents: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the incidents as a folder of CSV part files with a header, replacing earlier export."""
-    export_columns(incidents).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    export_columns(incidents).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def read_incidents_csv(spark: SparkSession, folder: str) -> DataFrame:

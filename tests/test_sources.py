@@ -79,6 +79,14 @@ def test_csv_export_round_trip_keeps_ids_as_text(spark, sf001):
     assert spark_rows(back) == spark_rows(want)
 
 
+def test_csv_export_bounds_the_rows_of_a_file(spark, sf001, tmp_path):
+    incidents = jobs.incidents(spark, sf001)
+    csv_export.write_incidents_csv(incidents, str(tmp_path / "out"), rows_per_file=400)
+    back = csv_export.read_incidents_csv(spark, str(tmp_path / "out"))
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) <= 400 and sum(sizes) == incidents.count()
+
+
 def test_incidents_are_written_without_moving_rows(spark, tmp_path):
     years = spark.range(0, 1000, numPartitions=3).select("id", (F.col("id") % 10 + 2015).cast("int").alias("YEAR"), F.spark_partition_id().alias("task"))
     prepare.write_incidents(years, str(tmp_path / "out"))
