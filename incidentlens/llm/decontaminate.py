@@ -28,7 +28,8 @@ from incidentlens.session import ship_package, work_dir
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 4_000_000
-CANDIDATES = 2_000_000
+CANDIDATES = 250_000  # places looked at together
+POSTINGS = 250_000  # word positions of an index searched together
 TERM_BITS = np.uint64(16)  # terms keep the upper 48 bits of a word's hash
 
 
@@ -66,7 +67,7 @@ def build_index(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
 
 
 def _windows(batch_words: list[tuple[object, np.ndarray]], length: int) -> dict:
-    """Distinct windows of a block of items as arrays: terms (padded with -1), length, and the items of each."""
+    """Distinct windows of a block of items as arrays: places of their terms in the vocabulary (padded with -1), length, and the items of each."""
     table: dict[bytes, set[int]] = {}
     names: list[object] = []
     for item, terms in batch_words:
@@ -76,7 +77,9 @@ def _windows(batch_words: list[tuple[object, np.ndarray]], length: int) -> dict:
     grid = np.full((len(table), length), -1, np.int64)
     for i, window in enumerate(table):
         grid[i, : len(window) // 8] = np.frombuffer(window, np.int64)
-    return {"terms": grid, "length": (grid >= 0).sum(1), "names": [str(x) for x in names],
+    vocabulary = np.unique(grid[grid >= 0])
+    index = np.where(grid >= 0, np.searchsorted(vocabulary, grid), -1)
+    return {"vocabulary": vocabulary, "index": index, "length": (grid >= 0).sum(1), "names": [str(x) for x in names],
             "items": [np.fromiter(sorted(x), np.int64) for x in table.values()]}
 
 
@@ -101,13 +104,23 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), offsets - offsets[0]
 
 
+def _parts(batch: pa.RecordBatch, limit: int = POSTINGS) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch of the index that hold at most ``limit`` word positions, or one document."""
+    offsets = batch.column("positions").offsets.to_numpy()
+    start = 0
+    while start < batch.num_rows:
+        stop = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
+        stop = min(max(stop, start + 1), batch.num_rows)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def _match(batch: pa.RecordBatch, query: dict, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row in batch, window, start) of every match in a batch of the index."""
     terms, split = _flat(batch.column("terms"))
     counts, _ = _flat(batch.column("counts"))
     positions, first = _flat(batch.column("positions"))
-    grid, length = query["terms"], query["length"]
-    vocabulary = np.unique(grid[grid >= 0])
+    vocabulary, index = query["vocabulary"], query["index"]
     none = (np.zeros(0, np.int64),) * 3
     if not len(terms):
         return none
@@ -118,7 +131,7 @@ def _match(batch: pa.RecordBatch, query: dict, slop: int) -> tuple[np.ndarray, n
     begin = (np.cumsum(counts, dtype=np.int64) - counts)[known]
     within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
     row = np.repeat(np.searchsorted(split, known, side="right") - 1, each)
-    gap = grid.shape[1] + slop + 1  # so that no window reaches the next document
+    gap = index.shape[1] + slop + 1  # so that no window reaches the next document
     base = first[:-1] + gap * np.arange(1, batch.num_rows + 1)
     place = positions[np.repeat(begin, each) + within] + base[row]
     span = int(first[-1]) + gap * (batch.num_rows + 2)
@@ -126,13 +139,14 @@ def _match(batch: pa.RecordBatch, query: dict, slop: int) -> tuple[np.ndarray, n
     bounds = np.searchsorted(postings, np.arange(len(vocabulary) + 1) * span)
     df = np.diff(bounds)
 
-    index = np.where(grid >= 0, np.searchsorted(vocabulary, np.maximum(grid, 0)).clip(max=len(vocabulary) - 1), -1)
+    present = np.append(df > 0, True)  # the last one stands for the padding of short windows
+    live = np.flatnonzero(present[index].all(1))
+    index = index[live]
     frequency = np.where(index >= 0, df[index], np.iinfo(np.int64).max)
     rank = np.argsort(frequency, axis=1, kind="stable")  # rarest term first
-    live = np.flatnonzero(frequency.min(1) > 0)
     found = [none]
-    todo = np.cumsum(frequency[live, rank[live, 0]]) // CANDIDATES
-    for part in np.split(live, np.flatnonzero(np.diff(todo)) + 1):
+    todo = np.cumsum(np.take_along_axis(frequency, rank[:, :1], 1)[:, 0]) // CANDIDATES
+    for part in np.split(np.arange(len(live)), np.flatnonzero(np.diff(todo)) + 1):
         if not len(part):
             continue
         lead = rank[part, 0]
@@ -140,7 +154,7 @@ def _match(batch: pa.RecordBatch, query: dict, slop: int) -> tuple[np.ndarray, n
         n = df[term]
         window = np.repeat(part, n)
         start = postings[np.repeat(bounds[term], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)] % span - np.repeat(lead, n)
-        for k in range(1, grid.shape[1]):
+        for k in range(1, index.shape[1]):
             offset = rank[window, k]
             term = index[window, offset]
             wanted = term * span + start + offset
@@ -152,10 +166,33 @@ def _match(batch: pa.RecordBatch, query: dict, slop: int) -> tuple[np.ndarray, n
             ok = row >= 0
         else:
             ok = (row >= 0) & (start >= base[np.maximum(row, 0)])
-        found.append((row[ok], window[ok], (start - base[np.maximum(row, 0)])[ok]))
+        found.append((row[ok], live[window[ok]], (start - base[np.maximum(row, 0)])[ok]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def _marked(batches: Iterator[pa.RecordBatch], query: dict, slop: int) -> Iterator[pa.RecordBatch]:
+    """Spans and items of every document of the index, searched in parts so that memory does not follow the batches' size."""
+    span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    for batch in (part for whole in batches for part in _parts(whole)):
+        spans: list[list] = [[] for _ in range(batch.num_rows)]
+        items: list[set] = [set() for _ in range(batch.num_rows)]
+        row, window, start = _match(batch, query, slop)
+        total = batch.column("n_words").to_numpy()
+        for i in np.lexsort((start, row)):
+            r, s = int(row[i]), int(start[i])
+            e = min(s + int(query["length"][window[i]]) + slop, int(total[r]))
+            s = max(0, s - slop)
+            if spans[r] and s <= spans[r][-1]["end"]:
+                spans[r][-1]["end"] = max(spans[r][-1]["end"], e)
+            else:
+                spans[r].append({"start": s, "end": e})
+            items[r].update(query["items"][window[i]].tolist())
+        named = [sorted({query["names"][i] for i in x}) for x in items]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row"), batch.column("key"), batch.column("n_words"), pa.array(spans, span_type), pa.array(named, pa.list_(pa.string()))],
+            names=["row", "key", "n_words", "spans", "items"])
+
+
 def search(index: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
            length: int = WINDOW_WORDS, slop: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Matches of a benchmark in a stored index, one row per document of the index.
@@ -169,30 +206,9 @@ def search(index: DataFrame, benchmark: DataFrame, text: str = "text", item: str
     ship_package(index.sparkSession)
     kind = index.schema["key"].dataType.simpleString()
     schema = f"row long, key {kind}, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
-    span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def matcher(shared):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            query = shared.value
-            for batch in batches:
-                spans: list[list] = [[] for _ in range(batch.num_rows)]
-                items: list[set] = [set() for _ in range(batch.num_rows)]
-                row, window, start = _match(batch, query, slop)
-                total = batch.column("n_words").to_numpy()
-                for i in np.lexsort((start, row)):
-                    r, s = int(row[i]), int(start[i])
-                    e = min(s + int(query["length"][window[i]]) + slop, int(total[r]))
-                    s = max(0, s - slop)
-                    if spans[r] and s <= spans[r][-1]["end"]:
-                        spans[r][-1]["end"] = max(spans[r][-1]["end"], e)
-                    else:
-                        spans[r].append({"start": s, "end": e})
-                    items[r].update(query["items"][window[i]].tolist())
-                named = [sorted({query["names"][i] for i in x}) for x in items]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("key"), batch.column("n_words"), pa.array(spans, span_type), pa.array(named, pa.list_(pa.string()))],
-                    names=["row", "key", "n_words", "spans", "items"])
-        return run
+        return lambda batches: _marked(batches, shared.value, slop)
 
     results = [
         index.mapInArrow(matcher(index.sparkSession.sparkContext.broadcast(query)), schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -66,6 +67,20 @@ def test_proximity_matches_need_every_term_nearby(spark):
     assert {r["key"] for r in decontaminate.search(index, benchmark, slop=1).collect() if r["items"]} == {0, 1}
 
 
+def test_search_memory_does_not_follow_the_size_of_batches(spark):
+    passage = "tu mi lo ba tu mi lo ba tu mi"
+    docs = spark.range(400).selectExpr("id as doc_id", f"concat(repeat('ba lo mi tu ', 1250), if(id = 7, '{passage}', '')) as text")
+    batch = decontaminate.build_index(docs).coalesce(1).toArrow().combine_chunks().to_batches()[0]
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    query = next(decontaminate.benchmark_blocks(benchmark, "text", "item_id", 10, 1000))
+    tracemalloc.start()
+    found = [row for part in decontaminate._marked(iter([batch]), query, 0) for row in part.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [row["key"] for row in found if row["items"]] == [7] and len(found) == 400
+    assert peak < 50e6  # two million word positions
+
+
 def test_token_counts_equal_the_tokenizer(spark, texts):
     from tokenizers import Tokenizer
 
