@@ -135,3 +135,9 @@ def test_a_report_that_loses_its_place_loses_its_incidents(spark, sf001):
         args = (f"{base}/feed/extract=*", t.offense_codes(), t.crime_classes(), index, f"{base}/state", f"{base}/ckpt")
         found = pipelines.run_current_incidents(spark, *args)
         assert (found.count() > 0) == (i != 1)
+
+
+def test_merging_sorts_once_and_leaves_trimmed_text_alone(spark, sf001):
+    merged = quality.latest_versions(Tables(spark, sf001).reports())
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "trim(" not in plan
