@@ -15,7 +15,7 @@ import numpy as np
 
 from incidentlens.llm.arrow_text import hash_runs
 
-TABLE_LIMIT = 3_000_000  # distinct pre-tokens a worker remembers before it starts afresh; affects speed only
+TABLE_LIMIT = 3_000_000  # distinct pre-tokens a worker remembers before it forgets the rarest; affects speed only
 
 SPACE = np.zeros(256, bool)
 SPACE[[*range(9, 14), 32]] = True
@@ -67,6 +67,15 @@ class PieceTable:
     def clear(self) -> None:
         self.keys, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
+        self.uses = np.zeros(0, np.int32)  # blocks that held the pre-token, halved whenever others are forgotten
+
+    def forget_rare(self) -> None:
+        """Keep the half of the limit that most blocks held, so that common words are not tokenised again."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: self.limit // 2])
+        self.keys, self.uses, count = self.keys[kept], self.uses[kept] // 2, self.count[kept]
+        begin = np.cumsum(count) - count
+        self.ids = self.ids[np.repeat(self.begin[kept] - begin, count) + np.arange(count.sum())]
+        self.begin, self.count = begin, count
 
     def _form(self, probe: str) -> tuple[str, bool] | None:
         """How the vocabulary spells an ASCII word: its prefix, and whether it is lower-cased."""
@@ -97,7 +106,7 @@ class PieceTable:
         starts = pretoken_starts(data, offsets, self.special)
         hashes, sample, inverse = np.unique(hash_runs(data, starts), return_index=True, return_inverse=True)
         if len(self.keys) > self.limit:
-            self.clear()
+            self.forget_rare()
         at = np.searchsorted(self.keys, hashes)
         new = np.ones(len(hashes), bool)
         inside = at < len(self.keys)
@@ -112,7 +121,9 @@ class PieceTable:
             self.keys = np.insert(self.keys, at[new], hashes[new])
             self.begin = np.insert(self.begin, at[new], begin)
             self.count = np.insert(self.count, at[new], count)
+            self.uses = np.insert(self.uses, at[new], 0)
             at = np.searchsorted(self.keys, hashes)
+        self.uses[at] += 1
         return starts, self.begin[at][inverse], self.count[at][inverse]
 
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from incidentlens.llm import chat, decontaminate, exact_dedup, language, near_duplicates, packing, pseudonyms, quality, token_counts
+from incidentlens.llm.pretokens import PieceTable
 
 SCHEMA = "doc_id long, text string, row string, key string, bucket int"  # the last three clash with names the operators use
 WORD = re.compile("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+")
@@ -111,6 +112,19 @@ def test_packing_keeps_every_token_and_fills_sequences(spark, texts):
         assert [o for o, _ in sorted(held)] == [0, *ends[:-1]] and ends[-1] <= 4096
 
 
+def test_a_full_piece_table_remembers_common_words():
+    table = PieceTable(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 100)
+    encode, asked = table._encode, []
+    table._encode = lambda texts: asked.extend(texts) or encode(texts)
+    for i in range(60):
+        text = " common words " + " ".join(f"x{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(20))
+        data = np.frombuffer(text.encode(), np.uint8)
+        _, begin, count = table.look_up(data, np.array([0, len(data)]))
+        found = [n for a, b in zip(begin, count, strict=True) for n in table.ids[a: a + b].tolist()]
+        assert found == table.tokenizer.encode(text, add_special_tokens=False).ids
+    assert asked.count(" common") == 1 and len(table.keys) < 130
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plans_place_the_whole_histogram_near_the_lower_bound(seed):
     random = np.random.default_rng(seed)
