@@ -286,7 +286,7 @@ def export_incidents_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_from_files(spark: SparkSession, reports: str, workbooks_dir: str, layers_dir: str, out_dir: str) -> DataFrame:
-    """The whole preparation from source files: report CSVs, offense workbooks and tract layers in, incidents CSV out.
+    """The whole preparation from source files: report CSVs, offense workbooks and tract layers in, gzipped incidents CSV out.
 
     Each argument names a folder. ``out_dir`` receives the decoded lookups and
     tracts and the export, which replace those of an earlier run; the export
@@ -297,7 +297,7 @@ def prepare_from_files(spark: SparkSession, reports: str, workbooks_dir: str, la
     found = prepare.prepare_incidents(
         csv_reports.read_reports_csv(spark, reports), read_table(spark, lookups["offense_codes"], "offense_codes"),
         read_table(spark, lookups["crime_classes"], "crime_classes"), read_table(spark, f"{out_dir}/tracts", "tracts"))
-    csv_export.write_incidents_csv(found, f"{out_dir}/incidents")
+    csv_export.write_incidents_csv(found, f"{out_dir}/incidents", compression="gzip")
     return csv_export.read_incidents_csv(spark, f"{out_dir}/incidents")
 
 

@@ -54,9 +54,9 @@ def export_columns(incidents: DataFrame) -> DataFrame:
     return incidents.select(*cols)
 
 
-def write_incidents_csv(incidents: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_incidents_csv(incidents: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, compression: str = "none") -> None:
     """Write the incidents as a folder of CSV part files with a header, replacing earlier export."""
-    export_columns(incidents).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(folder)
+    export_columns(incidents).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file, compression=compression).csv(folder)
 
 
 def read_incidents_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,3 +112,14 @@ def test_points_to_xy(spark):
     df = spark.createDataFrame([(1.5, 2.5, "a")], "lon double, lat double, k string")
     out = points_to_xy(df.select(make_point("lon", "lat").alias("geometry"), "k"))
     assert out.columns == ["X", "Y", "k"] and tuple(out.first()) == (1.5, 2.5, "a")
+
+
+def test_csv_export_can_be_compressed(spark, sf001, tmp_path):
+    incidents = jobs.incidents(spark, sf001)
+    sizes = {}
+    for kind in ("none", "gzip"):
+        folder = tmp_path / kind
+        csv_export.write_incidents_csv(incidents, str(folder), compression=kind)
+        sizes[kind] = sum(f.stat().st_size for f in folder.glob("part-*"))
+    assert spark_rows(csv_export.read_incidents_csv(spark, str(tmp_path / "gzip"))) == spark_rows(csv_export.read_incidents_csv(spark, str(tmp_path / "none")))
+    assert 4 * sizes["gzip"] < sizes["none"]
