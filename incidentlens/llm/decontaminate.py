@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.llm.arrow_text import LEAN_BYTES, blocks, utf8, words
-from incidentlens.session import ship_package, work_dir
+from incidentlens.llm.membership import without_keys
+from incidentlens.session import ship_package, stored, work_dir
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 4_000_000
@@ -252,4 +253,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold any benchmark window; rows with a null id stay."""
     leaked = contamination(docs, benchmark).filter("contaminated and doc_id is not null").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    return without_keys(docs, stored(leaked, "contaminated-keys"), "doc_id")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incidentlens.llm.membership import maybe_member
+from incidentlens.llm.membership import maybe_member, split_by_keys, without_keys
 from incidentlens.session import ship_package, work_dir
 
 OWNER_ROWS = 500_000  # fingerprints for which one owner answers, about
@@ -128,9 +128,10 @@ def drop_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     same.groupBy(key, "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).filter("not kept or rows > 1").write.parquet(path)
     found = spark.read.schema(f"{key} {docs.schema[key].dataType.simpleString()}, text_sha256 string, kept boolean, rows long").parquet(path)
     if found.filter("rows > 1").isEmpty():  # keys are unique: no need to look at the texts again
-        return docs.join(found.select(key), key, "left_anti").select(*docs.columns)
-    same_row = (docs[key] == found[key]) & (F.sha2(normalised(docs[text]), 256) == found["text_sha256"])
-    others = docs.join(found, same_row, "left_anti")
-    repeated = docs.join(found.filter("kept"), same_row, "left_semi")
+        return without_keys(docs, found, key)
+    unlisted, listed = split_by_keys(docs, found, key)
+    same_row = (listed[key] == found[key]) & (F.sha2(normalised(listed[text]), 256) == found["text_sha256"])
+    others = unlisted.unionAll(listed.join(found, same_row, "left_anti"))
+    repeated = listed.join(found.filter("kept"), same_row, "left_semi")
     digest = "_" * (1 + max(map(len, docs.columns)))  # no column of docs has this name
     return others.unionAll(repeated.withColumn(digest, F.sha2(normalised(F.col(text)), 256)).dropDuplicates([key, digest]).drop(digest))

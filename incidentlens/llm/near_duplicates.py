@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.llm.arrow_text import LEAN_BYTES, blocks, mix, utf8, words
-from incidentlens.llm.membership import maybe_member
+from incidentlens.llm.membership import maybe_member, without_keys
 from incidentlens.operators.graph import connected_components
 from incidentlens.session import ship_package, stored
 
@@ -286,4 +286,4 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     """
     classes = near_duplicate_classes(docs, text, key, threshold, count_links=False)
     gone = classes.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max("kept").alias("kept")).filter("not kept").select(key)
-    return docs.join(gone, key, "left_anti").select(*docs.columns)
+    return without_keys(docs, stored(gone, "near-duplicate-keys"), key)

@@ -170,6 +170,22 @@ def test_removal_keeps_other_columns_whatever_their_names(spark, repeated):
     assert sorted(map(tuple, left.collect()), key=lambda r: r[3]) == [*rows[:1] * (1 + repeated), *rows[2:]]
 
 
+@pytest.mark.parametrize("step", ["exact", "near", "benchmark"])
+def test_texts_that_stay_are_not_shuffled(spark, step):
+    texts = [prose(i, 30) for i in range(300)]
+    rows = [(i, text, "r", None, 1) for i, text in enumerate([*texts, texts[7], texts[8]])]
+    docs = spark.createDataFrame(rows[::-1], SCHEMA)
+    benchmark = spark.createDataFrame([(1, texts[7]), (2, texts[8])], "item_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        left = {"exact": exact_dedup.drop_duplicates, "near": near_duplicates.drop_near_duplicates,
+                "benchmark": lambda docs: decontaminate.drop_contaminated(docs, benchmark)}[step](docs)
+        ids = [r["doc_id"] for r in left.collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ids == [i for i in range(299, -1, -1) if step != "benchmark" or i not in (7, 8)]  # in their old order
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 5000])
 def test_golomb_codes_round_trip(n):
     values = np.unique(np.random.default_rng(n).integers(0, 2**64 - 1, n, dtype=np.uint64))
