@@ -7,7 +7,7 @@ anchor, so equal windows share an anchor and most anchors occur once. Runs of
 windows that repeat as a whole are reduced to their first occurrence. Different
 runs around one anchor, cut down to windows that may repeat among them, meet in
 a suffix array, which finds those they have in common. Where an anchor has too many different runs for one array,
-their windows become anchors themselves and spread over all tasks.
+the runs are split again by longer anchors, which fewer of them share, and at last by whole windows.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from incidentlens.session import ship_package, stored
 
 WINDOW = 100  # bytes a repeated string has at least
 GRAM = 32  # bytes of the anchors inside a window
+SHORT_STEP = 8  # bytes by which anchors are at least shorter than a window, or else equal to it
 ARRAY_RUNS = 1000  # different runs of one anchor that one suffix array takes
 ARRAY_BYTES = 1 << 16  # bytes after which an array takes no further anchor
 CHUNK = 1 << 18  # window starts looked at together
@@ -133,7 +134,10 @@ def _placed(docs: DataFrame, text: str, key: str) -> DataFrame:
 
 
 def _runs(passages: DataFrame, window: int, gram: int) -> DataFrame:
-    """Anchor runs of passages (base, at, text), where ``at`` is a passage's offset in its document."""
+    """Anchor runs of passages, which lie ``at`` bytes behind ``base``.
+
+    Returns the corpus position of each run's passage as ``base`` and the run's offset in it as ``at``.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -141,7 +145,7 @@ def _runs(passages: DataFrame, window: int, gram: int) -> DataFrame:
             base, at = (block.column(name).to_numpy(zero_copy_only=False) for name in ("base", "at"))
             for starts, count, anchor, content in anchor_runs(data, offsets, window, gram):
                 row = np.searchsorted(offsets, starts, side="right") - 1
-                columns = [base[row], (at[row] + starts - offsets[row]).astype(np.int32), count.astype(np.int32), anchor.view(np.int64), content.view(np.int64)]
+                columns = [base[row] + at[row], (starts - offsets[row]).astype(np.int32), count.astype(np.int32), anchor.view(np.int64), content.view(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["base", "at", "count", "anchor", "content"])
 
     return passages.mapInArrow(find, "base long, at int, count int, anchor long, content long")
@@ -180,8 +184,17 @@ def _shared_windows(passages: DataFrame, window: int) -> DataFrame:
     return together.mapInArrow(groups, "base long, at int, count int")
 
 
-def _repeats(texts: DataFrame, passages: DataFrame, window: int, gram: int, array_runs: int) -> DataFrame:
-    """Runs of windows (base, at, count) of the passages that also start earlier."""
+def _longer(gram: int, window: int) -> int:
+    """The next length of anchors: half as many fit into a window, until it is a window itself."""
+    longer = gram + (window - gram + 1) // 2
+    return longer if window - longer >= SHORT_STEP else window
+
+
+def _repeats(passages: DataFrame, window: int, gram: int, array_runs: int) -> DataFrame:
+    """Runs of windows that also start earlier in passages (base, at, text).
+
+    Returns the corpus position of each run's passage as ``base``, the run's offset in it and its number of windows.
+    """
     runs = _runs(passages, window, gram)  # found twice, which costs less than to store them
     again = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
     again = stored(runs.join(again, "anchor"), "repeated-anchors")
@@ -196,11 +209,16 @@ def _repeats(texts: DataFrame, passages: DataFrame, window: int, gram: int, arra
     wanted = marked.filter("not copy").join(mixed, "anchor").groupBy("base").agg(F.collect_list(F.struct("anchor", "kinds", "at", "count")).alias("runs"))
     # Each run's text is cut before the runs become rows, which would repeat the whole text otherwise.
     passage = f"transform(runs, run -> struct(run.anchor, run.kinds, run.at, substring(text, run.at + 1, run.count + {window - 1}) AS text))"
+    texts = passages.select((F.col("base") + F.col("at")).alias("base"), "text")
     cut = texts.join(wanted, "base").select("base", F.explode(F.expr(passage)).alias("run")).select("base", "run.*")
     cut = stored(cut, "differing-runs")
     found = copies.unionAll(_shared_windows(cut.filter(F.col("kinds") <= array_runs), window))
     many = cut.filter(F.col("kinds") > array_runs)
-    return found if many.isEmpty() else found.unionAll(_repeats(texts, many, window, window, array_runs))
+    if many.isEmpty():
+        return found
+    inner = _repeats(many, window, _longer(gram, window), array_runs).select(F.col("base").alias("place"), F.col("at").alias("start"), "count")
+    outer = many.select((F.col("base") + F.col("at")).alias("place"), "base", "at")
+    return found.unionAll(inner.join(outer, "place").select("base", (F.col("at") + F.col("start")).alias("at"), "count"))
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", window: int = WINDOW, array_runs: int = ARRAY_RUNS) -> DataFrame:
@@ -214,7 +232,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", win
     """
     ship_package(docs.sparkSession)
     texts = _placed(docs, text, key)
-    found = _repeats(texts, texts.select("base", F.lit(0).alias("at"), "text"), window, min(GRAM, window), array_runs)
+    found = _repeats(texts.select("base", F.lit(0).alias("at"), "text"), window, min(GRAM, window), array_runs)
     found = found.groupBy("base").agg(F.collect_list("at").alias("at"), F.collect_list("count").alias("count"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

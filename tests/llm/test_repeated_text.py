@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from incidentlens.llm import repeated_text
 from incidentlens.llm.repeated_text import remove_repeats
 from incidentlens.llm.suffix_array import suffix_array
 
@@ -52,6 +53,22 @@ def test_removal_equals_brute_force(spark, array_runs):
         assert (bytes(found[i - 3]["kept"]), [tuple(s) for s in found[i - 3]["spans"]]) == (kept, spans), i
 
 
+def test_texts_around_a_common_phrase_do_not_fall_apart_into_windows(spark, monkeypatch):
+    phrase = "this phrase stands in each of the texts; "
+    texts = [prose(100 + i, 30) + phrase + prose(300 + i, 30) for i in range(60)]
+    found, made = repeated_text._runs, []
+
+    def counted(passages, window, gram):
+        runs = found(passages, window, gram)
+        made.append((passages.count(), runs.count()))
+        return runs
+
+    monkeypatch.setattr(repeated_text, "_runs", counted)
+    docs = spark.createDataFrame([(i, t, "b", None, 1) for i, t in enumerate(texts)], SCHEMA)
+    assert all(not r["spans"] for r in remove_repeats(docs, array_runs=10).collect())
+    assert len(made) > 1 and all(runs <= 6 * passages for passages, runs in made[1:])
+
+
 def test_repeated_rows_null_keys_and_empty_tables(spark):
     text = prose(4, 40)
     docs = spark.createDataFrame([(None, text, "", "", 0), (7, text, "", "", 0), (7, text, "", "", 0)], SCHEMA)
